@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemass.operators import bmis, quant, skyline
 from tidemass.params import BmisParams, QCParams
+from tidemass.session import fresh_folder
+from tidemass.sources import sinks
 from tidemass.sources.tables import Tables
 
 
@@ -161,3 +163,11 @@ def mole_fraction_summary(spark, data_dir):
 
 def formula_elements(spark, data_dir):
     return quant.formula_elements(Tables(spark, data_dir).standards)
+
+
+def sink_csv(spark, data_dir, out_dir: str | None = None):
+    """Write the QC'd table as CSV (header line, null as 'NA') and read it back typed."""
+    qc = qc_table(spark, data_dir)
+    path = (out_dir or fresh_folder(spark, "qc-csv")).rstrip("/") + "/qc_table_csv"
+    sinks.write_csv(qc, path)
+    return sinks.read_csv(spark, path, qc.schema)

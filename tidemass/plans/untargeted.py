@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemass.operators import features as feat
-from tidemass.operators import fill, traces
+from tidemass.operators import alignment, fill, picking, traces
+from tidemass.operators import spectra_export as export
+from tidemass.sources import sinks
 from tidemass.sources import spectra as spec
 from tidemass.sources.tables import Tables
 
@@ -128,3 +130,23 @@ def norm_peaks(spark, data_dir):
 
 def norm_feats(spark, data_dir):
     return feat.norm_feats(norm_peaks(spark, data_dir), match_standards(spark, data_dir), formula_candidates(spark, data_dir))
+
+
+def peak_picking(spark, data_dir):
+    return picking.pick_peaks(ms1_points(spark, data_dir))
+
+
+def rt_alignment_fit(spark, data_dir):
+    t = Tables(spark, data_dir)
+    anchors = picking.pick_peaks(ms1_points(spark, data_dir))
+    return alignment.fit_alignment(anchors, spec.ms1_scans(t.spectra))
+
+
+def mgf_text(spark, data_dir):
+    """MGF blocks of every feature: its representative MS1 spectrum and one fragment block per voltage."""
+    t = Tables(spark, data_dir)
+    rep = export.representative_peaks(t.peaks)
+    features = feat.feature_summary(t.peaks).select("feature", "mzmed")
+    ms1 = export.ms1_spectra(rep, spec.ms1_scans(t.spectra), ms1_points(spark, data_dir))
+    ms2 = export.ms2_spectra(rep, spec.ingest_ms2(t.spectra))
+    return sinks.mgf_blocks(features, ms1, ms2)

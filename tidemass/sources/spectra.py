@@ -47,17 +47,13 @@ def ms1_scans(spectra: DataFrame) -> DataFrame:
     return distinct_spectra(spectra, 1).select("filename", "scan_num", "rt")
 
 
-def write_points(points: DataFrame, path: str, n_partitions: int | None = None) -> None:
-    """Write a point table clustered by file and m/z.
+def clustered_points(points: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """A point table laid out for writing, clustered by file and m/z.
 
     Range partitioning on (filename, mz) keeps a file's points together and
-    sorted, so parquet row-group statistics prune m/z ranges, while a hot file
-    (a long pooled run) is still split over several partitions by m/z.
+    sorted, so parquet row-group statistics prune m/z ranges on later reads,
+    while a hot file (a long pooled run) is still split over several
+    partitions by m/z.
     """
     n = n_partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        points.repartitionByRange(n, "filename", "mz")
-        .sortWithinPartitions("filename", "mz")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    return points.repartitionByRange(n, "filename", "mz").sortWithinPartitions("filename", "mz")
