@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemass.session import shared_dir
+
 
 def gap_sessions(
     df: DataFrame,
@@ -32,7 +34,14 @@ def gap_sessions(
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*seq_cols, value, tiebreak]
     seq = F.struct(*[F.col(c) for c in seq_cols]) if seq_cols else F.lit(0)
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).withColumn("_seq", seq)
+    # The slice of a row must be the same in every branch below; range bounds are
+    # sampled, so the sliced rows are checkpointed once (reliably, in the shared
+    # work folder) instead of being re-partitioned per branch.
+    shared_dir(spark)
+    sliced = (
+        df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).withColumn("_seq", seq)
+        .checkpoint(eager=True)
+    )
 
     # boundary rows of every non-empty slice
     ends = sliced.groupBy("_slice").agg(
