@@ -159,6 +159,32 @@ FEATURE_SUMMARY_CTE = """fs AS (
 
 FEATURE_SUMMARY = f"WITH {FEATURE_SUMMARY_CTE} SELECT * FROM fs"
 
+# atoms per isotope label: nearest binomial ratio to the isotope/monoisotopic area slope
+ISOTOPE_ATOM_COUNTS = f"""WITH {DISCOVERY_MATCHES_CTE}, {FEATURE_SUMMARY_CTE},
+fits AS (
+  SELECT p.feature, m.shift_name AS isotope, count(*) AS n,
+    regr_slope(m.area, m.m_area) AS slope, regr_r2(m.area, m.m_area) AS r2
+  FROM matched m JOIN peaks p USING (peak_id)
+  WHERE p.feature IS NOT NULL AND m.area > 0 AND m.shift_name IN (SELECT isotope FROM iso_abundance)
+  GROUP BY 1, 2
+),
+grid AS (
+  SELECT f.feature, i.isotope, i.abundance, i.n_atoms, coalesce(x.n, 0) AS n, x.slope, x.r2
+  FROM fs f CROSS JOIN iso_abundance i LEFT JOIN fits x ON x.feature = f.feature AND x.isotope = i.isotope
+),
+ratios AS (
+  SELECT g.feature, g.isotope, k.range AS k,
+    abs(CASE WHEN g.n_atoms > k.range THEN 0
+        ELSE factorial(k.range::INT) / (factorial(g.n_atoms::INT) * factorial((k.range - g.n_atoms)::INT)) END
+      * pow(g.abundance / (1 - g.abundance), g.n_atoms) - g.slope) AS d
+  FROM grid g CROSS JOIN range(0, 11) k
+),
+nearest AS (SELECT feature, isotope, arg_min(k, (d, k)) AS k FROM ratios GROUP BY 1, 2)
+SELECT g.feature, g.isotope, g.n::BIGINT AS n,
+  CASE WHEN g.n >= 2 THEN g.slope END AS slope, CASE WHEN g.n >= 2 THEN g.r2 END AS r2,
+  (CASE WHEN g.n >= 5 AND g.r2 >= 0.99 AND g.r2 < 1 THEN nr.k END)::INT AS atoms
+FROM grid g JOIN nearest nr USING (feature, isotope)"""
+
 SPLIT_PEAKS = """SELECT peak_id, feature, filename, n_in_cell FROM (
   SELECT peak_id, feature, filename, count(*) OVER (PARTITION BY feature, filename) AS n_in_cell
   FROM peaks WHERE feature IS NOT NULL) WHERE n_in_cell >= 2"""
