@@ -27,11 +27,13 @@ FEATURE = ["mass_feature", "polarity"]
 
 
 def quan_fragments(transitions: DataFrame) -> DataFrame:
-    """(precursor_ion_name, product_mz) of every compound's quantitative fragment."""
-    return (
-        transitions.filter(F.col("quan_trace") == "yes")
-        .select(F.col("compound_name").alias("precursor_ion_name"), F.col("daughter_mz").alias("product_mz"))
-        .distinct()
+    """(precursor_ion_name, product_mz) of every compound's quantitative fragment.
+
+    Used as the right side of semi joins only, where repeats do not matter, so
+    no de-duplicating shuffle is spent on it.
+    """
+    return transitions.filter(F.col("quan_trace") == "yes").select(
+        F.col("compound_name").alias("precursor_ion_name"), F.col("daughter_mz").alias("product_mz")
     )
 
 
@@ -48,7 +50,8 @@ def bmis_base(qc: DataFrame, transitions: DataFrame) -> DataFrame:
 
 
 def _is_names(is_key: DataFrame) -> DataFrame:
-    return is_key.select(F.col("internal_standard").alias("mass_feature")).distinct()
+    """Internal-standard names, for semi joins (repeats harmless)."""
+    return is_key.select(F.col("internal_standard").alias("mass_feature"))
 
 
 def is_issues(base: DataFrame, is_key: DataFrame) -> DataFrame:

@@ -251,9 +251,12 @@ def norm_peaks(filled: DataFrame, addiso: DataFrame, chosen: DataFrame, is_peaks
     keep = filled.filter(F.col("feature").isNotNull()).join(addiso.select("feature"), "feature", "left_anti")
     isa = is_peaks.select(F.col("compound_name").alias("bmis"), "filename", F.col("m_area").alias("is_area"))
     rows = keep.join(chosen.select("feature", "bmis"), "feature", "left").join(isa, ["bmis", "filename"], "left")
-    mean_is = F.avg("is_area").over(Window.partitionBy("feature"))
+    # per-feature mean as a partial aggregate joined back, so a feature holding
+    # a large share of all peaks is never gathered into one task
+    means = rows.groupBy("feature").agg(F.avg("is_area").alias("_mean_is"))
+    rows = rows.join(means, "feature")
     norm = F.when(F.col("bmis").isNull(), F.col("into_area")).otherwise(
-        safe_div("into_area", "is_area") * mean_is
+        safe_div("into_area", "is_area") * F.col("_mean_is")
     )
     return rows.select("peak_id", "feature", "filename", "mz", "rt", "into_area", "bmis", norm.alias("norm_area"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemass.operators import bmis, quant, skyline
 from tidemass.params import BmisParams, QCParams
-from tidemass.session import fresh_folder
+from tidemass.session import fresh_folder, stage
 from tidemass.sources import sinks
 from tidemass.sources.tables import Tables
 
@@ -75,15 +75,33 @@ def sample_key_import(spark, data_dir):
 
 
 # --- internal standards -------------------------------------------------------
+#
+# Intermediates that several branches of one plan consume (the QC'd table, the
+# normalised areas, the B-MIS output, the quantification inputs, the carbon and
+# nitrogen table) are staged: written once below the shared work folder and read
+# back, so no branch repeats the export scan and its shuffles.
 
-def bmis_base(spark, data_dir):
+def staged_qc(spark, data_dir):
+    return stage(qc_table(spark, data_dir), "qc_table")
+
+
+def bmis_base(spark, data_dir, qc: DataFrame | None = None):
     t = Tables(spark, data_dir)
-    return bmis.bmis_base(qc_table(spark, data_dir), t.transitions)
+    return bmis.bmis_base(qc if qc is not None else qc_table(spark, data_dir), t.transitions)
 
 
-def bmis_normalize(spark, data_dir, params: BmisParams = BmisParams()):
+def _normalized(spark, data_dir, qc: DataFrame | None = None, params: BmisParams = BmisParams()):
     t = Tables(spark, data_dir)
-    return bmis.bmis_normalize(bmis_base(spark, data_dir), t.is_key, t.sample_key, params)
+    base = bmis_base(spark, data_dir, qc if qc is not None else staged_qc(spark, data_dir))
+    return bmis.bmis_normalize(base, t.is_key, t.sample_key, params)
+
+
+def staged_normalized(spark, data_dir, qc: DataFrame | None = None):
+    return stage(_normalized(spark, data_dir, qc), "bmis_normalized")
+
+
+def bmis_normalize(spark, data_dir, params: BmisParams = BmisParams()):
+    return _normalized(spark, data_dir, None, params)
 
 
 def is_issues(spark, data_dir):
@@ -91,27 +109,31 @@ def is_issues(spark, data_dir):
 
 
 def bmis_select(spark, data_dir):
-    return bmis.bmis_select(bmis_normalize(spark, data_dir))
+    return bmis.bmis_select(staged_normalized(spark, data_dir))
 
 
 def bmis_select_pairwise(spark, data_dir):
-    return bmis.bmis_select_pairwise(bmis_normalize(spark, data_dir))
+    return bmis.bmis_select_pairwise(_normalized(spark, data_dir))
 
 
-def bmis_output(spark, data_dir):
-    normalized = bmis_normalize(spark, data_dir)
+def _bmis_output(spark, data_dir, qc: DataFrame | None = None):
+    normalized = staged_normalized(spark, data_dir, qc)
     return bmis.bmis_output(normalized, bmis.bmis_select(normalized))
 
 
+def bmis_output(spark, data_dir):
+    return _bmis_output(spark, data_dir)
+
+
 def bmis_report(spark, data_dir):
-    return bmis.bmis_report(bmis_select(spark, data_dir))
+    return bmis.bmis_report(bmis.bmis_select(_normalized(spark, data_dir)))
 
 
 # --- quantification -------------------------------------------------------------
 
-def quant_inputs(spark, data_dir):
+def quant_inputs(spark, data_dir, qc: DataFrame | None = None):
     t = Tables(spark, data_dir)
-    return quant.quant_inputs(qc_table(spark, data_dir), t.transitions, t.standards)
+    return quant.quant_inputs(qc if qc is not None else qc_table(spark, data_dir), t.transitions, t.standards)
 
 
 def response_factors(spark, data_dir):
@@ -122,9 +144,14 @@ def rf_ratio(spark, data_dir):
     return quant.rf_ratio(quant_inputs(spark, data_dir))
 
 
+def _vial(spark, data_dir, qc: DataFrame, out: DataFrame):
+    inputs = stage(quant_inputs(spark, data_dir, qc), "quant_inputs")
+    return quant.quantify_vial(out, quant.rf_ratio(inputs), quant.response_factors(inputs))
+
+
 def quantify_vial(spark, data_dir):
-    inputs = quant_inputs(spark, data_dir)
-    return quant.quantify_vial(bmis_output(spark, data_dir), quant.rf_ratio(inputs), quant.response_factors(inputs))
+    qc = staged_qc(spark, data_dir)
+    return _vial(spark, data_dir, qc, _bmis_output(spark, data_dir, qc))
 
 
 def quantify_matched_is(spark, data_dir):
@@ -132,10 +159,10 @@ def quantify_matched_is(spark, data_dir):
 
 
 def env_concentration(spark, data_dir):
-    out = bmis_output(spark, data_dir)
-    inputs = quant_inputs(spark, data_dir)
     t = Tables(spark, data_dir)
-    vial = quant.quantify_vial(out, quant.rf_ratio(inputs), quant.response_factors(inputs))
+    qc = staged_qc(spark, data_dir)
+    out = stage(_bmis_output(spark, data_dir, qc), "bmis_output")
+    vial = _vial(spark, data_dir, qc, out)
     matched = quant.quantify_matched_is(out, t.is_key)
     return quant.env_concentration(vial, matched, t.standards)
 
@@ -153,7 +180,7 @@ def per_sample_totals(spark, data_dir):
 
 
 def mole_fractions(spark, data_dir):
-    cn = cn_molecules(spark, data_dir)
+    cn = stage(cn_molecules(spark, data_dir), "cn_molecules")
     return quant.mole_fractions(cn, quant.per_sample_totals(cn))
 
 

@@ -38,9 +38,10 @@ def local_session(cpus: int = 8, app: str = "tidemass") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test run), a fresh private folder
-    is created and registered as the checkpoint folder, so that lineage cuts
-    and intermediate tables have a home.
+    When a local session has none (a laptop or a test run), a fresh private
+    folder is created and registered as the checkpoint folder, so that lineage
+    cuts and intermediate tables have a home. A cluster session without one is
+    an error: a machine-local folder is not visible to the other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tidemass-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -73,3 +76,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared work folder and read it back.
+
+    Used for intermediates that several later branches consume: the plan of
+    each branch then starts from a compact parquet scan instead of repeating
+    the upstream scans and shuffles, the planner sees the true size of the
+    table, and the lineage is cut so a lost executor only recomputes from here.
+    """
+    spark = df.sparkSession
+    path = _join(fresh_folder(spark, label), label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
