@@ -68,3 +68,18 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(ms_level), EqualTo(ms_level,2)]" in plan
     formatted = tg.is_issues(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "export_file" not in formatted.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_sequence_numbers_over_slices_equal_a_plain_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemass.operators.sessions import sequence_numbers
+
+    # one sequence holds most rows, so it spans many slices
+    rows = [("hot", float(i)) for i in range(500)] + [(f"f{i % 7}", float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "filename string, rt double")
+    got = sequence_numbers(df, ["filename"], ["rt"], "k", n_slices=9)
+    want = df.withColumn("k", F.row_number().over(Window.partitionBy("filename").orderBy("rt")))
+    assert got.select("filename", "rt", "k").exceptAll(want).count() == 0
+    assert got.count() == len(rows)

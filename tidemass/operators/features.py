@@ -14,7 +14,7 @@ from tidemass.operators import bmis
 from tidemass.operators.intervals import MZ_BIN, Range, interval_join
 from tidemass.operators.sessions import gap_sessions
 from tidemass.params import AddisoParams, AnnotateParams, BmisParams, GroupParams
-from tidemass.session import bounded_broadcast
+from tidemass.session import bounded_broadcast, stage
 
 
 def feature_summary(peaks: DataFrame) -> DataFrame:
@@ -230,9 +230,12 @@ def bmis_untargeted(
         .agg(F.max("into_area").alias("area_with_qc"))
         .select(rep.alias("replicate_name"), F.col("feature").alias("mass_feature"), "polarity", "area_with_qc")
     )
-    is_key = is_peaks.select(F.col("feature").alias("internal_standard")).distinct()
+    is_key = is_peaks.select(F.col("feature").alias("internal_standard"))
     unit_volume = run_metadata.select(rep.alias("sample_name"), F.lit(1.0).alias("inj_vol"))
-    normalized = bmis.bmis_normalize(base, is_key, unit_volume, params)
+    # the per-file areas feed four branches of the normalisation and the
+    # normalised table two of the selection: each is written once
+    base = stage(base, "untargeted-bmis-areas")
+    normalized = stage(bmis.bmis_normalize(base, is_key, unit_volume, params), "untargeted-bmis-normalized")
     chosen = bmis.bmis_select(normalized, params)
     names = is_peaks.select(F.col("feature").alias("final_bmis"), F.col("compound_name").alias("bmis")).distinct()
     return chosen.join(names, "final_bmis", "left").select(

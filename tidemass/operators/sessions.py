@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemass.session import shared_dir
+from tidemass.session import shared_dir, stage
 
 
 def gap_sessions(
@@ -73,3 +73,33 @@ def gap_sessions(
     carry = last_start.select("_slice", F.last("_slice_start", ignorenulls=True).over(before).alias("_carry"))
     out = rows.join(F.broadcast(carry), "_slice", "left").withColumn(label, F.coalesce("_local", "_carry"))
     return out.drop("_slice", "_seq", "_first_start", "_start", "_local", "_carry")
+
+
+def sequence_numbers(df: DataFrame, seq_cols: list[str], order: list[str], label: str,
+                     n_slices: int | None = None) -> DataFrame:
+    """``df`` plus ``label``: the 1-based position of each row in ``order`` within its sequence.
+
+    Same slicing as :func:`gap_sessions`, so a sequence holding a large share of
+    all rows is numbered by many tasks: rows are range-partitioned by
+    (sequence, order), numbered locally per (slice, sequence), and each slice
+    adds the row count of the earlier slices of the same sequence. Only the
+    per-(slice, sequence) counts cross tasks. ``order`` should be unique within
+    a sequence for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = stage(
+        df.repartitionByRange(n, *seq_cols, *order).withColumn("_slice", F.spark_partition_id()), "numbered-slices"
+    )
+    counts = sliced.groupBy("_slice", *seq_cols).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*seq_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per (slice, sequence): at most slices + sequences rows; adaptive
+    # execution broadcasts it once its measured size is known
+    offsets = counts.select("_slice", *seq_cols, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_slice", *seq_cols).orderBy(*order))
+    return (
+        sliced.withColumn("_local", local)
+        .join(offsets, ["_slice", *seq_cols])
+        .withColumn(label, (F.col("_local") + F.col("_offset")).cast("int"))
+        .drop("_slice", "_local", "_offset")
+    )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidemass.functions.stats import pearson
 from tidemass.functions.text import trim_ws
 from tidemass.operators.intervals import MZ_BIN, RT_BIN, Range, interval_join
+from tidemass.operators.sessions import sequence_numbers
 from tidemass.params import TraceParams
-from tidemass.session import bounded_broadcast
+from tidemass.session import bounded_broadcast, stage
 
 POINT_COLS = ["filename", "scan_num", "idx", "rt", "mz", "intensity"]
 
@@ -121,24 +122,38 @@ def shift_trace_match(peaks: DataFrame, candidates: DataFrame, points: DataFrame
     """Correlation and area of each candidate trace against the peak's own trace.
 
     ``peaks``: (peak_id, filename, mz, rtmin, rtmax); ``candidates``:
-    (peak_id, shift_name, candidate_mz). The own trace is extracted once per
-    peak; candidate traces once per (peak, shift); both meet on (peak_id, rt).
+    (peak_id, shift_name, candidate_mz). Own and candidate windows go through
+    one range join, so the point table is scanned once; the hits are
+    written once and both branches (own trace, candidate traces) read them. Own and candidate points meet on
+    (peak_id, rt); count, correlation and trapezoid area come from one
+    aggregate over the pairs.
     """
     p = peaks.select("peak_id", "filename", "mz", "rtmin", "rtmax")
-    own = _trace(_ppm_windows(p, "mz", params.ppm).select("peak_id", "filename", "_lo", "_hi", "rtmin", "rtmax"), points)
-    own = own.select("peak_id", "rt", F.col("mz").alias("own_mz"), F.col("intensity").alias("own_int"))
+    own_w = p.select("peak_id", F.lit(True).alias("_own"), F.lit(None).cast("string").alias("shift_name"), "filename",
+                     F.col("mz").alias("_center"), "rtmin", "rtmax")
+    cand_w = candidates.join(p, "peak_id").select(
+        "peak_id", F.lit(False).alias("_own"), "shift_name", "filename", F.col("candidate_mz").alias("_center"),
+        "rtmin", "rtmax")
+    windows = _ppm_windows(own_w.unionByName(cand_w), "_center", params.ppm).drop("_center")
+    # the hits (points inside some window) are a small fraction of all points;
+    # writing them once keeps the optimizer from re-running the range join
+    # per branch (it would push each branch's filter into the join)
+    hits = stage(_trace(windows, points), "trace-hits")
+
+    own = hits.filter(F.col("_own")).select("peak_id", "rt", F.col("mz").alias("own_mz"), F.col("intensity").alias("own_int"))
     m_area = trapezoid(own, ["peak_id"], "rt", "own_int", ["rt", "own_mz"], "m_area")
-
-    cw = candidates.join(p, "peak_id").select("peak_id", "shift_name", "filename", "candidate_mz", "rtmin", "rtmax")
-    cand = _trace(_ppm_windows(cw, "candidate_mz", params.ppm).drop("candidate_mz"), points)
-    cand = cand.select("peak_id", "shift_name", "rt", F.col("mz").alias("cand_mz"), F.col("intensity").alias("cand_int"))
+    cand = hits.filter(~F.col("_own")).select(
+        "peak_id", "shift_name", "rt", F.col("mz").alias("cand_mz"), F.col("intensity").alias("cand_int"))
     cand_n = cand.groupBy("peak_id", "shift_name").agg(F.count(F.lit(1)).alias("n_cand"))
 
     pairs = own.join(cand, ["peak_id", "rt"])
-    stats = pairs.groupBy("peak_id", "shift_name").agg(
-        F.count(F.lit(1)).alias("n_pairs"), pearson("own_int", "cand_int").alias("_cor")
+    w = Window.partitionBy("peak_id", "shift_name").orderBy("rt", "own_mz", "cand_mz")
+    step = (F.col("rt") - F.lag("rt").over(w)) * (F.col("cand_int") + F.lag("cand_int").over(w)) / F.lit(2.0)
+    stats = pairs.withColumn("_step", step).groupBy("peak_id", "shift_name").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        pearson("own_int", "cand_int").alias("_cor"),
+        F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_area"),
     )
-    areas = trapezoid(pairs, ["peak_id", "shift_name"], "rt", "cand_int", ["rt", "own_mz", "cand_mz"], "_area")
 
     ok = (F.coalesce(F.col("n_cand"), F.lit(0)) >= params.min_points) & (
         F.coalesce(F.col("n_pairs"), F.lit(0)) >= params.min_points
@@ -147,7 +162,6 @@ def shift_trace_match(peaks: DataFrame, candidates: DataFrame, points: DataFrame
         candidates.select("peak_id", "shift_name", "candidate_mz")
         .join(cand_n, ["peak_id", "shift_name"], "left")
         .join(stats, ["peak_id", "shift_name"], "left")
-        .join(areas, ["peak_id", "shift_name"], "left")
         .join(m_area, "peak_id", "left")
         .select(
             "peak_id",
@@ -191,14 +205,16 @@ def iso_adduct_matches(
 def apply_rt_correction(spectra: DataFrame, rt_corrections: DataFrame) -> DataFrame:
     """k-th distinct MS1 rt of a file gets the file's k-th aligned rt.
 
-    Ranking runs per file over distinct scan times (bounded by the scans of
-    one run), never over points.
+    Ranking runs over distinct scan times, never over points, and is spread
+    over range slices (:func:`sequence_numbers`), so one long run holding a
+    large share of all scans is not ranked by a single task.
     """
     scans = spectra.filter(F.col("ms_level") == 1).select("filename", "scan_num", "rt").dropDuplicates(["filename", "scan_num"])
     rts = scans.select("filename", "rt").distinct()
-    ranked = rts.withColumn("k", F.row_number().over(Window.partitionBy("filename").orderBy("rt")))
-    corr = rt_corrections.dropDuplicates(["filename", "rt_raw"]).withColumn(
-        "k", F.row_number().over(Window.partitionBy("filename").orderBy("rt_raw"))
+    ranked = sequence_numbers(rts, ["filename"], ["rt"], "k")
+    corr = sequence_numbers(
+        rt_corrections.select("filename", "rt_raw", "rt_adj").dropDuplicates(["filename", "rt_raw"]),
+        ["filename"], ["rt_raw"], "k",
     )
     return (
         scans.join(ranked, ["filename", "rt"])

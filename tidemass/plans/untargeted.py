@@ -10,6 +10,7 @@ from tidemass.operators import alignment, fill, picking, traces
 from tidemass.operators import spectra_export as export
 from tidemass.sources import sinks
 from tidemass.sources import spectra as spec
+from tidemass.session import stage
 from tidemass.sources.tables import Tables
 
 
@@ -111,9 +112,10 @@ def group_features(spark, data_dir):
     return feat.group_features(t.peaks, t.run_metadata)
 
 
-def internal_standard_peaks(spark, data_dir):
+def internal_standard_peaks(spark, data_dir, stan: DataFrame | None = None):
     t = Tables(spark, data_dir)
-    return feat.internal_standard_peaks(t.peaks, match_standards(spark, data_dir), t.standards)
+    return feat.internal_standard_peaks(t.peaks, stan if stan is not None else match_standards(spark, data_dir),
+                                        t.standards)
 
 
 def bmis_untargeted(spark, data_dir):
@@ -121,15 +123,24 @@ def bmis_untargeted(spark, data_dir):
     return feat.bmis_untargeted(t.peaks, internal_standard_peaks(spark, data_dir), t.run_metadata)
 
 
+# The clean-database plans stage what several branches share (standard
+# matches, internal-standard peaks, the B-MIS choice) once in the shared work
+# folder, so no branch repeats their scans and range joins.
+
+def _norm_peaks(spark, data_dir, stan: DataFrame):
+    t = Tables(spark, data_dir)
+    is_peaks = stage(internal_standard_peaks(spark, data_dir, stan), "is_peaks")
+    chosen = stage(feat.bmis_untargeted(t.peaks, is_peaks, t.run_metadata), "bmis_untargeted")
+    return feat.norm_peaks(fill_peaks(spark, data_dir), flag_addiso(spark, data_dir), chosen, is_peaks)
+
+
 def norm_peaks(spark, data_dir):
-    return feat.norm_peaks(
-        fill_peaks(spark, data_dir), flag_addiso(spark, data_dir), bmis_untargeted(spark, data_dir),
-        internal_standard_peaks(spark, data_dir),
-    )
+    return _norm_peaks(spark, data_dir, match_standards(spark, data_dir))
 
 
 def norm_feats(spark, data_dir):
-    return feat.norm_feats(norm_peaks(spark, data_dir), match_standards(spark, data_dir), formula_candidates(spark, data_dir))
+    stan = stage(match_standards(spark, data_dir), "standard_matches")
+    return feat.norm_feats(_norm_peaks(spark, data_dir, stan), stan, formula_candidates(spark, data_dir))
 
 
 def peak_picking(spark, data_dir):
