@@ -185,7 +185,7 @@ def group_features(peaks: DataFrame, run_metadata: DataFrame, params: GroupParam
     key = ["_mz_group", "_rt_group"]
     tagged = by_rt.join(bounded_broadcast(meta), "filename", "left")
     presence = tagged.groupBy(*key, "sample_group").agg(F.countDistinct("filename").alias("_n_files"))
-    presence = presence.join(F.broadcast(need), F.col("sample_group").eqNullSafe(F.col("_need_group")), "left")
+    presence = presence.join(bounded_broadcast(need), F.col("sample_group").eqNullSafe(F.col("_need_group")), "left")
     kept = presence.filter(F.col("_n_files") >= F.col("_need")).select(*key).distinct()
     groups = by_rt.groupBy(*key).agg(F.min("mz").alias("group_mz"), F.min("rt").alias("group_rt"))
     return (

@@ -48,8 +48,10 @@ def pick_peaks(points: DataFrame, params: PickParams = PickParams()) -> DataFram
     segment's per-scan intensities), maxo, sn, n_scans.
     """
     noise = points.groupBy("filename").agg(F.percentile_approx("intensity", 0.5).alias("_noise"))
+    # one row per file; adaptive execution broadcasts it once its measured size
+    # is known (a row count up front would scan every point a second time)
     strong = (
-        points.join(F.broadcast(noise), "filename")
+        points.join(noise, "filename")
         .filter(F.col("intensity") > F.col("_noise") * params.noise_factor)
         .withColumn("_lmz", F.log(F.col("mz")) * F.lit(1e6))
         .withColumn("_tb", F.struct("scan_num", "idx"))
