@@ -29,6 +29,7 @@ def _same_rows(a, b):
 
 
 def test_read_exports_matches_name_in_any_case_and_keeps_blank_vs_missing(spark, tmp_path):
+    # made-up export rows for the test
     _write(tmp_path / "HILIC_pos_export.csv",
            f"{HEADER}\n190715_Smp_S1_1,Betaine,58.1, 5.2 ,#N/A,10,20,1.5,pos\n"
            '190715_Smp_S1_2,Betaine,58.1,5.1,"",,20,1.5,pos\n')
@@ -44,6 +45,7 @@ def test_read_exports_matches_name_in_any_case_and_keeps_blank_vs_missing(spark,
 
 
 def test_read_with_preamble_skips_the_note_line(spark, tmp_path):
+    # made-up sample key for the test
     cols = ",".join(csv_src.SAMPLE_KEY_SCHEMA.fieldNames())
     _write(tmp_path / "key.csv",
            f"Sample key for the HILIC run, exported by the lab sheet\n{cols}\n"
@@ -58,6 +60,7 @@ def test_read_with_preamble_skips_the_note_line(spark, tmp_path):
 
 
 def test_read_headerless_sheet_promotes_the_first_full_row(spark, tmp_path):
+    # made-up transition sheet for the test
     _write(tmp_path / "sheet.csv",
            ",Master list\n,exported,,\ngrp,compound_name,quan_trace,second_trace\n"
            'Standard,Betaine,yes,"yes"\nStandard,Betaine,no,""\nInternal Std,"DL-Alanine, D3",yes,\n')

@@ -95,6 +95,7 @@ def test_trapezoid_equals_shoelace_sum(spark):
 
 
 def _normalized(spark, rows):
+    """Normalised-area rows; the names and areas in the tests below are made up."""
     return spark.createDataFrame(
         rows, "replicate_name string, mass_feature string, polarity string, mis string, area_with_qc double, "
         "adjusted_area double")
