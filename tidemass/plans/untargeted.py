@@ -19,23 +19,28 @@ def ms1_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ms1(spark, data_dir):
+    """MS1 spectra flattened to one row per point."""
     return ms1_points(spark, data_dir)
 
 
 def ingest_ms2(spark, data_dir):
+    """Fragment spectra flattened to precursor and fragment points."""
     return spec.ingest_ms2(Tables(spark, data_dir).spectra)
 
 
 def eic_extract(spark, data_dir):
+    """Raw points inside every peak's m/z and retention-time box."""
     return traces.eic_extract(Tables(spark, data_dir).peaks, ms1_points(spark, data_dir))
 
 
 def peak_qscore(spark, data_dir):
+    """Shape correlation, signal-to-noise and quality score of every peak."""
     peaks = Tables(spark, data_dir).peaks
     return traces.peak_qscore(peaks, traces.eic_extract(peaks, ms1_points(spark, data_dir)))
 
 
 def trace_match(spark, data_dir):
+    """Correlation and area of every peak's carbon-13 trace."""
     return traces.trace_match(Tables(spark, data_dir).peaks, ms1_points(spark, data_dir))
 
 
@@ -45,80 +50,97 @@ def _iso(spark, data_dir, direction):
 
 
 def is_iso_adduct(spark, data_dir):
+    """Trace match of every peak at the masses of lighter parent ions."""
     return _iso(spark, data_dir, "membership")
 
 
 def find_iso_adduct(spark, data_dir):
+    """Trace match of every peak at its own isotope and adduct masses."""
     return _iso(spark, data_dir, "discovery")
 
 
 def apply_rt_correction(spark, data_dir):
+    """Aligned retention time of every MS1 scan."""
     t = Tables(spark, data_dir)
     return traces.apply_rt_correction(t.spectra, t.rt_corrections)
 
 
 def pooled_trace(spark, data_dir):
+    """Raw and aligned traces of internal standards in pooled runs."""
     t = Tables(spark, data_dir)
     corrected = traces.apply_rt_correction(t.spectra, t.rt_corrections)
     return traces.pooled_trace(ms1_points(spark, data_dir), corrected, t.standards, t.run_metadata)
 
 
 def fill_windows(spark, data_dir):
+    """Per-feature m/z and retention-time box for gap filling."""
     return fill.fill_windows(Tables(spark, data_dir).peaks)
 
 
 def fill_peaks(spark, data_dir):
+    """Peak table with integrated peaks added where a feature was not detected."""
     t = Tables(spark, data_dir)
     return fill.fill_peaks(t.peaks, fill.fill_windows(t.peaks), ms1_points(spark, data_dir), spec.ms1_scans(t.spectra))
 
 
 def feature_summary(spark, data_dir):
+    """Median m/z, median retention time and mean area per feature."""
     return feat.feature_summary(Tables(spark, data_dir).peaks)
 
 
 def duplicate_peaks(spark, data_dir):
+    """Peaks sharing a feature and a file with another peak."""
     return feat.duplicate_peaks(Tables(spark, data_dir).peaks)
 
 
 def match_standards(spark, data_dir):
+    """Features annotated with standards within the ppm window."""
     t = Tables(spark, data_dir)
     return feat.match_standards(feat.feature_summary(t.peaks), t.standards, t.run_metadata)
 
 
 def flag_addiso(spark, data_dir):
+    """Features that are isotopes or adducts of another ion."""
     return feat.flag_addiso(is_iso_adduct(spark, data_dir), Tables(spark, data_dir).peaks)
 
 
 def feature_envelopes(spark, data_dir):
+    """Mean areas of each feature's clearly present isotopes and adducts."""
     return feat.feature_envelopes(find_iso_adduct(spark, data_dir), Tables(spark, data_dir).peaks)
 
 
 def is_peak_labels(spark, data_dir):
+    """Run type and injection label of every raw file."""
     return feat.is_peak_labels(Tables(spark, data_dir).run_metadata)
 
 
 def isotope_counts(spark, data_dir):
+    """Atom counts per isotope label from isotope area slopes."""
     t = Tables(spark, data_dir)
     return feat.isotope_counts(find_iso_adduct(spark, data_dir), t.peaks, feat.feature_summary(t.peaks), t.iso_abundance)
 
 
 def formula_candidates(spark, data_dir):
+    """Database formulas whose exact mass fits each feature."""
     t = Tables(spark, data_dir)
     return feat.formula_candidates(feat.feature_summary(t.peaks), feat.formula_masses(t.standards, t.elements))
 
 
 def group_features(spark, data_dir):
+    """Peaks grouped across files by m/z and retention-time gaps."""
     t = Tables(spark, data_dir)
     return feat.group_features(t.peaks, t.run_metadata)
 
 
 def internal_standard_peaks(spark, data_dir, stan: DataFrame | None = None):
+    """Peaks of features annotated as internal standards, with their areas."""
     t = Tables(spark, data_dir)
     return feat.internal_standard_peaks(t.peaks, stan if stan is not None else match_standards(spark, data_dir),
                                         t.standards)
 
 
 def bmis_untargeted(spark, data_dir):
+    """Chosen internal standard per untargeted feature from pooled files."""
     t = Tables(spark, data_dir)
     return feat.bmis_untargeted(t.peaks, internal_standard_peaks(spark, data_dir), t.run_metadata)
 
@@ -135,19 +157,23 @@ def _norm_peaks(spark, data_dir, stan: DataFrame):
 
 
 def norm_peaks(spark, data_dir):
+    """Filled peak areas normalised by the feature's chosen standard, isotope/adduct features dropped."""
     return _norm_peaks(spark, data_dir, match_standards(spark, data_dir))
 
 
 def norm_feats(spark, data_dir):
+    """Per-feature summary of normalised sample peaks with annotations."""
     stan = stage(match_standards(spark, data_dir), "standard_matches")
     return feat.norm_feats(_norm_peaks(spark, data_dir, stan), stan, formula_candidates(spark, data_dir))
 
 
 def peak_picking(spark, data_dir):
+    """Chromatographic peaks of every raw file."""
     return picking.pick_peaks(ms1_points(spark, data_dir))
 
 
 def rt_alignment_fit(spark, data_dir):
+    """Fitted retention-time alignment of every file to the centre file."""
     t = Tables(spark, data_dir)
     anchors = picking.pick_peaks(ms1_points(spark, data_dir))
     return alignment.fit_alignment(anchors, spec.ms1_scans(t.spectra))
