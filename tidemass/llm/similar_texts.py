@@ -12,11 +12,13 @@ Two documents link when their sets of ``k``-word shingles have a Jaccard similar
   kept as the XOR of its shingles' hashes, which is equal for equal blocks.
 * A set offers its fullest blocks only, just more than ``d`` of them. That still leaves
   one in common, and no block that holds merely a widespread phrase is ever joined on.
-* Sets that share a block are candidates. Each is first verified against one *pivot* of
-  its block, and then only against sets that no chain of links has joined to it yet.
+* Sets that share blocks, directly or through others, form a *family*. A family is dealt
+  into shares of bounded size and compared share by share: first the Hamming distance of
+  short parity sketches, which never exceeds the number of shingles that differ, then the
+  shingles themselves. Sets that links already join are not compared again.
 
 Texts with equal sets are one node throughout. A group of copies thus costs one row for
-each task, and a group of near copies costs links to its pivots, not to one another.
+each task, and a family of near copies gives fewer links than it has members.
 """
 
 from __future__ import annotations
@@ -37,8 +39,12 @@ SHINGLE = 4
 PERCENT = 85
 #: Blocks of a sketch for each shingle in which linked sets can differ.
 SPARE = 1.3
-#: Sets that one task verifies against the same pivot.
-SHARE = 512
+#: Sets of a family in one share; a task compares two shares at most.
+SHARE = 1024
+#: Bits of the sketches that are compared within a family.
+BITS = 2048
+#: Wanted texts up to which their numbers are broadcast (three numbers each).
+BROADCAST_ROWS = 1_000_000
 
 
 def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -49,62 +55,52 @@ def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) ->
     is alone in its component. Repeated rows are equal texts and share a component.
     """
     texts = docs.select("doc_id", "text")
-    sketches = partial(_sketches, k=k, percent=percent)
-    sketched = stage(texts.mapInArrow(sketches, "doc_id long, n_shingles long, node long, blocks array<long>"), "sketches")
+    columns = "doc_id long, n_shingles long, node long, band int, own array<long>, below array<long>"
+    sketched = stage(texts.mapInArrow(partial(_sketches, k=k, percent=percent), columns), "sketches")
     firsts = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    span = Window.partitionBy("block")
-    shared = (
-        sketched.select("node", F.explode("blocks").alias("block"))
-        .select("block", "node", F.min("node").over(span).alias("pivot"), F.max("node").over(span).alias("last"))
-        .filter("pivot < last")
-    )
-    shared = stage(shared.drop("last"), "blocks")
-
-    near = shared.filter("node <> pivot").groupBy("node", "pivot").count()
-    near = near.groupBy("node").agg(F.max_by("pivot", "count").alias("pivot"))
-    links = stage(_verified(near, firsts, texts, k, percent), "links")
-    joined = components(links)
-    rest = stage(_unjoined(shared, joined), "pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, firsts, texts, k, percent))
-        joined = components(links)
-
-    named = firsts.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = stage(_links(texts, firsts, _families(sketched), k, percent), "links")
+
+    named = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")
-    result = sketched.drop("blocks").join(named, "node", "left")
+    result = sketched.select("doc_id", "n_shingles", "node").join(named, "node", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _unjoined(shared: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of sets that share a block but no component."""
+def _families(sketched: DataFrame) -> DataFrame:
+    """``family, node`` for the sets of each band that shared blocks connect."""
+    own = sketched.select("node", "band", F.explode("own").alias("block"))
+    below = sketched.select("node", (F.col("band") - 1).alias("band"), F.explode("below").alias("block"))
+    member = F.xxhash64("band", "node")
     span = Window.partitionBy("block")
-    apart = (
-        shared.join(joined, "node", "left")
-        .select("block", "node", F.coalesce("component", "node").alias("component"))
-        .select("*", F.min("component").over(span).alias("low"), F.max("component").over(span).alias("high"))
-        .filter("low < high")
-        .select("block", "node", "component")
+    shared = (
+        own.unionByName(below)
+        .select("block", member.alias("a"))
+        .select("a", F.min("a").over(span).alias("b"))
+        .filter("a > b")
+        .distinct()
+    )
+    members = sketched.filter("size(own) > 0").select("node", member.alias("member"))
+    lower = sketched.filter("size(below) > 0").select("node", F.xxhash64(F.col("band") - 1, "node").alias("member"))
+    joined = components(shared).withColumnsRenamed({"node": "member", "component": "family"})
+    return members.unionByName(lower).join(joined, "member").select("family", "node").distinct()
+
+
+def _links(texts: DataFrame, firsts: DataFrame, families: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join every two sets of a family which links can join."""
+    shares = families.groupBy("family").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
+    dealt = families.join(shares, "family").withColumn("share", F.pmod("node", "shares"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, shares - 1)")))
+    wanted = stage(
+        dealt.join(firsts, "node").select("doc_id", "node", "family", "share", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high")),
+        "families",
     )
-    others = apart.selectExpr("block", "node pivot", "component other")
-    return apart.join(others, "block").filter("component < other").select("node", "pivot").distinct()
-
-
-def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Those pairs of ``node`` and ``pivot`` whose texts are similar enough, as ``a, b``.
-
-    A pivot with many partners is sent to several tasks, each with a share of them.
-    """
-    shares = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
-    partners = pairs.join(shares, "pivot").select("pivot", F.pmod("node", "shares").alias("share"), "node")
-    pivots = shares.select("pivot", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), F.col("pivot").alias("node"))
-    wanted = stage(partners.unionByName(pivots).join(firsts, "node"), "wanted")
     return (
-        texts.join(bounded_broadcast(wanted), "doc_id")
-        .select("pivot", "share", (F.col("node") != F.col("pivot")).alias("partner"), "node", "text")
-        .repartition("pivot", "share")
-        .sortWithinPartitions("pivot", "share", "partner")
-        .mapInArrow(partial(_similar, k=k, percent=percent), "a long, b long")
+        texts.join(bounded_broadcast(wanted, BROADCAST_ROWS), "doc_id")
+        .repartition("family", "low", "high")
+        .sortWithinPartitions("family", "low", "high")
+        .select("family", "low", "high", "share", "node", "text")
+        .mapInArrow(partial(_compared, k=k, percent=percent), "a long, b long")
     )
 
 
@@ -151,23 +147,32 @@ def _sketches(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterat
                     fresh[i] = False
                 elif size[i]:
                     seen.add(x)
-            parts = [_offered(texts, hashes, size, fresh, side, percent) for side in (0, 1)]
-            owner, offered = (np.concatenate(x) for x in zip(*parts, strict=True))
-            places = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=block.count))])
-            lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(offered[np.argsort(owner, kind="stable")].view(np.int64)))
+            band, (own, below) = _offers(texts, hashes, size, fresh, percent)
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(block.first, block.count), pa.array(size), pa.array(node), lists], ["doc_id", "n_shingles", "node", "blocks"]
+                [ids.slice(block.first, block.count), pa.array(size), pa.array(node), pa.array(band, pa.int32()), own, below],
+                ["doc_id", "n_shingles", "node", "band", "own", "below"],
             )
 
 
+def _offers(
+    texts: np.ndarray, hashes: np.ndarray, size: np.ndarray, fresh: np.ndarray, percent: int
+) -> tuple[np.ndarray, list[pa.Array]]:
+    """Each set's band, and its blocks there and (as the larger of two sets) in the band below."""
+    starts, differ = _bands(int(size.max(initial=1)), percent)
+    band = np.searchsorted(starts, size, side="right") - 1
+    lists = []
+    for own in (band, band - 1):
+        owner, blocks = _offered(texts, hashes, fresh, own, np.where(own >= 0, differ[own], 0))
+        places = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))])
+        values = pa.array(blocks[np.argsort(owner, kind="stable")].view(np.int64))
+        lists.append(pa.ListArray.from_arrays(pa.array(places, pa.int32()), values))
+    return band, lists
+
+
 def _offered(
-    texts: np.ndarray, hashes: np.ndarray, size: np.ndarray, fresh: np.ndarray, side: int, percent: int
+    texts: np.ndarray, hashes: np.ndarray, fresh: np.ndarray, band: np.ndarray, most: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and hashes of the blocks that sets offer in their own band (side 0)
-    or, as the larger of two sets, in the band below (side 1)."""
-    starts, differ = _bands(int(size.max(initial=1)), percent)
-    band = np.searchsorted(starts, size, side="right") - 1 - side
-    most = np.where(band >= 0, differ[band], 0)
+    """Text numbers and hashes of the fullest blocks of each fresh set, more than ``most``."""
     fresh = fresh & (most > 0)  # linked sets that can't differ are one node
     use = fresh[texts]
     texts, hashes = texts[use], hashes[use]
@@ -181,7 +186,7 @@ def _offered(
     texts, place = texts[first], place[first]
 
     sizes = 32
-    by_size = np.bincount(texts * sizes + np.minimum(held, sizes - 1), minlength=len(size) * sizes).reshape(-1, sizes)
+    by_size = np.bincount(texts * sizes + np.minimum(held, sizes - 1), minlength=len(most) * sizes).reshape(-1, sizes)
     at_least = by_size[:, ::-1].cumsum(axis=1)[:, ::-1]
     least = (at_least[:, 1:] > most[:, None]).sum(axis=1)
     chosen = held >= least[texts]
@@ -193,20 +198,54 @@ def _offered(
     return owner, mix(bits ^ mix((band[owner].astype(np.uint64) << np.uint64(32)) + place))
 
 
-def _similar(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Partners that are similar to the pivot before them."""
-    pivot = np.zeros(0, dtype=np.uint64)
+def _compared(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each family, or between two shares of one; their rows come together."""
+    key, held = None, []
     for batch in batches:
-        node, other = (batch.column(x).to_numpy() for x in ("node", "pivot"))
-        linked = np.zeros(len(node), dtype=bool)
+        keys = list(zip(*(batch.column(x).to_pylist() for x in ("family", "low", "high")), strict=True))
+        share, node = (batch.column(x).to_pylist() for x in ("share", "node"))
+        found = []
         for block in blocks(batch.column("text")):
             texts, hashes = _shingles(block, k)
             ends = np.searchsorted(texts, np.arange(block.count + 1))
             for i in range(block.count):
-                own, row = hashes[ends[i] : ends[i + 1]], block.first + i
-                if node[row] == other[row]:
-                    pivot = own.copy()
-                elif len(own) and len(pivot):
-                    both = int((pivot[np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)] == own).sum())
-                    linked[row] = 100 * both >= percent * (len(own) + len(pivot) - both)
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(other[linked])], ["a", "b"])
+                row = block.first + i
+                if keys[row] != key:
+                    found += _spanning(held, percent)
+                    key, held = keys[row], []
+                held.append((node[row], share[row] if key[1] < key[2] else None, hashes[ends[i] : ends[i + 1]].copy()))
+        yield _pairs(found)
+    yield _pairs(_spanning(held, percent))
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _spanning(held: list[tuple[int, int | None, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which any links join. Sets of one share are not compared
+    with each other if a share is given."""
+    if len(held) < 2:
+        return []
+    size = np.array([len(x) for *_, x in held])
+    share = np.array([-1 - i if x is None else x for i, (_, x, _) in enumerate(held)])
+    bits = np.stack([np.bincount((x >> np.uint64(20)) % np.uint64(BITS), minlength=BITS) & 1 for *_, x in held])
+    sketch = np.packbits(bits.astype(np.uint8), axis=1).view(np.uint64)
+    group, found = np.arange(len(held)), []
+    for i in range(len(held) - 1):
+        later = np.arange(i + 1, len(held))
+        later = later[(group[later] != group[i]) & (share[later] != share[i])]
+        differ = np.bitwise_count(sketch[later] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+        # of two linked sets, 100 times the shingles that differ are 100 - percent per cent of all at most
+        near = differ * (100 + percent) <= (size[later] + size[i]) * (100 - percent)
+        for j in later[near][np.argsort(differ[near])]:
+            if group[j] != group[i] and _alike(held[i][2], held[j][2], percent):
+                group[group == group[j]] = group[i]
+                found.append((held[i][0], held[j][0]))
+    return found
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
