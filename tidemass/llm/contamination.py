@@ -2,9 +2,9 @@
 
 The index has postings (term, document, position) of the corpus. A *window* is a run of
 words of a benchmark item. Of each window the terms that are rarest in the corpus are
-looked up, and their postings, moved back by the terms' places in the window, are
-intersected: where they agree, the window may start. Only such places are then compared
-word by word. Terms that no window looks up are not stored.
+looked up, and their postings, moved back by the terms' places in the item, are
+intersected: where they agree, a part of the item may stand. Only such places are then
+compared word by word. Terms that no window looks up are not stored.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tidemass.session import bounded_broadcast, stage
 
 WINDOW = 10
 #: Terms of a window that are looked up.
-RAREST = 3
+RAREST = 2
 #: Different benchmark terms that one pass over the corpus looks for; more take more passes.
 PASS_TERMS = 1_000_000
 
@@ -49,18 +49,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     empty = docs.sparkSession.createDataFrame([], "term long, n long")
     seeds = stage(rarest_terms(windows, empty if places is None else places), "seeds")
     starts = phrase_starts(build_index(docs, seeds), seeds)
-    found = F.struct(F.col("start").alias("start"), "length", "hash", "item").alias("found")
-    by_doc = stage(starts.join(windows.drop("words"), "window").groupBy("doc_id").agg(F.collect_set(found).alias("found")), "found")
+    found = F.struct((F.col("start") + F.col("first")).alias("start"), "length", "hash", "item").alias("found")
+    by_doc = stage(starts.join(windows.drop("words"), "item").groupBy("doc_id").agg(F.collect_set(found).alias("found")), "found")
     columns = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
     return docs.select("doc_id", "text").join(bounded_broadcast(by_doc), "doc_id", "left").mapInArrow(_marked, columns)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``window, item, length, hash, words``: every window of every item."""
+    """``item, first, length, hash, words``: every window of every item."""
     texts = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("item is not null")
-    columns = "item string, length int, hash long, words array<long>"
-    found = texts.mapInArrow(partial(_cut, window=window), columns).distinct()
-    return found.select(F.xxhash64("item", "hash", "length").alias("window"), "*")
+    columns = "item string, first long, length int, hash long, words array<long>"
+    return texts.mapInArrow(partial(_cut, window=window), columns)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -70,13 +69,13 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             words = block.lower().words(NOT_ALPHANUMERIC)
             values = words.hashes.view(np.int64)
             at, hashes = words.sequences(window)
-            rows += [(block.first + words.text[i], window, h, values[i : i + window]) for i, h in zip(at, hashes.view(np.int64), strict=True)]
+            rows += [(block.first + words.text[i], i - words.first[words.text[i]], window, h, values[i : i + window]) for i, h in zip(at, hashes.view(np.int64), strict=True)]
             n, wholes = words.counts(), words.wholes().view(np.int64)
             short = np.flatnonzero((n > 0) & (n < window))
-            rows += [(block.first + i, n[i], wholes[i], values[words.first[i] : words.first[i + 1]]) for i in short]
+            rows += [(block.first + i, 0, n[i], wholes[i], values[words.first[i] : words.first[i + 1]]) for i in short]
         items = batch.column("item").take(pa.array([x[0] for x in rows], pa.int64()))
-        rest = [pa.array([x[k] for x in rows], kind) for k, kind in ((1, pa.int32()), (2, pa.int64()), (3, pa.list_(pa.int64())))]
-        yield pa.RecordBatch.from_arrays([items, *rest], ["item", "length", "hash", "words"])
+        rest = [pa.array([x[k] for x in rows], kind) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())), 1)]
+        yield pa.RecordBatch.from_arrays([items, *rest], ["item", "first", "length", "hash", "words"])
 
 
 def _sorted_terms(terms: DataFrame) -> np.ndarray:
@@ -105,11 +104,17 @@ def _numbers(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def rarest_terms(windows: DataFrame, counts: DataFrame, rarest: int = RAREST) -> DataFrame:
-    """``window, term, place``: the rarest terms of each window whose terms all occur."""
-    placed = windows.select("window", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
-    rank = F.row_number().over(Window.partitionBy("window").orderBy("n", "place"))
-    missing = F.max(F.col("n").isNull()).over(Window.partitionBy("window"))
-    return placed.withColumn("rank", rank).withColumn("missing", missing).filter(f"not missing and rank <= {rarest}").select("window", "term", "place")
+    """``item, term, place, needed``: the rarest terms of the windows whose terms all occur.
+
+    ``needed`` is how many of an item's terms any of its windows has at least.
+    """
+    placed = windows.select("item", "first", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
+    window = Window.partitionBy("item", "first")
+    rank = F.row_number().over(window.orderBy("n", "place"))
+    ranked = placed.withColumn("rank", rank).withColumn("missing", F.max(F.col("n").isNull()).over(window))
+    chosen = ranked.filter(f"not missing and rank <= {rarest}").withColumn("terms", F.count("*").over(window))
+    needed = F.min("terms").over(Window.partitionBy("item"))
+    return chosen.select("item", "term", (F.col("first") + F.col("place")).alias("place"), needed.alias("needed")).distinct()
 
 
 def build_index(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -129,19 +134,20 @@ def build_index(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def phrase_starts(index: DataFrame, seeds: DataFrame, slop: int = 0) -> DataFrame:
-    """``doc_id, window, start`` wherever the looked-up terms of a window stand together.
+    """``doc_id, item, start``: where an item would start if looked-up terms that stand
+    together in a document are part of it.
 
-    With ``slop`` 0 their distances must be those of the window. Otherwise each term may be
-    out of its place by up to ``slop`` words, and ``start`` is exact to twice that.
+    With ``slop`` 0 their distances must be those of the item. Otherwise each term may be out
+    of its place by up to ``slop`` words, and ``start`` is exact to twice that.
     """
     start = F.col("position") - F.col("place")
-    placed = index.join(bounded_broadcast(seeds), "term").select("doc_id", "window", "place", start.alias("start"))
+    placed = index.join(bounded_broadcast(seeds), "term").select("doc_id", "item", "place", "needed", start.alias("start"))
     if slop:
-        cell = F.floor(F.col("start") / (2 * slop + 1))
-        placed = placed.withColumn("start", F.explode(F.array(cell, cell + 1)) * (2 * slop + 1))
-    needed = seeds.groupBy("window").agg(F.count("*").alias("needed"))
-    met = placed.groupBy("doc_id", "window", "start").agg(F.count_distinct("place").alias("met"))
-    return met.join(bounded_broadcast(needed), "window").filter("met = needed").select("doc_id", "window", "start")
+        width = 2 * slop + 1
+        cell = F.floor(F.col("start") / width) * width
+        placed = placed.withColumn("start", F.explode(F.array(cell, cell + width)))
+    met = placed.groupBy("doc_id", "item", "start").agg(F.count("*").alias("met"), F.min("needed").alias("needed"))
+    return met.filter("met >= needed").select("doc_id", "item", "start")
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
