@@ -12,19 +12,17 @@ from tidemass.functions.stats import pearson, safe_div
 from tidemass.functions.text import extract_or_null, trim_ws
 from tidemass.operators import bmis
 from tidemass.operators.intervals import MZ_BIN, Range, interval_join
-from tidemass.operators.sessions import gap_sessions
+from tidemass.operators.sessions import exact_medians, gap_sessions
 from tidemass.params import AddisoParams, AnnotateParams, BmisParams, GroupParams
 from tidemass.session import bounded_broadcast, stage
 
 
 def feature_summary(peaks: DataFrame) -> DataFrame:
     """Median m/z and rt, mean area per feature."""
-    return peaks.filter(F.col("feature").isNotNull()).groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n_peaks"),
-        F.median("mz").alias("mzmed"),
-        F.median("rt").alias("rtmed"),
-        F.avg("into_area").alias("avgarea"),
-    )
+    peaks = peaks.filter(F.col("feature").isNotNull())
+    counts = peaks.groupBy("feature").agg(F.count(F.lit(1)).alias("n_peaks"), F.avg("into_area").alias("avgarea"))
+    medians = exact_medians(peaks, ["feature"], {"mz": "mzmed", "rt": "rtmed"})
+    return counts.join(medians, "feature", "left").select("feature", "n_peaks", "mzmed", "rtmed", "avgarea")
 
 
 def duplicate_peaks(peaks: DataFrame) -> DataFrame:
@@ -61,12 +59,14 @@ def match_standards(
 def _shift_stats(matches: DataFrame, peaks: DataFrame) -> DataFrame:
     """Per (feature, shift): median match and correlation of own vs shifted areas across peaks."""
     m = matches.join(peaks.filter(F.col("feature").isNotNull()).select("peak_id", "feature"), "peak_id")
-    return m.groupBy("feature", "shift_name").agg(
-        F.median("match").alias("med_match"),
+    m = stage(m, "shift-areas")  # read by both the medians and the sums
+    sums = m.groupBy("feature", "shift_name").agg(
         pearson("m_area", "area").alias("area_cor"),
         F.avg("m_area").alias("mean_m_area"),
         F.avg("area").alias("mean_shift_area"),
     )
+    medians = exact_medians(m, ["feature", "shift_name"], {"match": "med_match"})
+    return sums.join(medians, ["feature", "shift_name"], "left")
 
 
 def flag_addiso(membership: DataFrame, peaks: DataFrame, params: AddisoParams = AddisoParams()) -> DataFrame:
@@ -230,14 +230,17 @@ def bmis_untargeted(
         .agg(F.max("into_area").alias("area_with_qc"))
         .select(rep.alias("replicate_name"), F.col("feature").alias("mass_feature"), "polarity", "area_with_qc")
     )
-    is_key = is_peaks.select(F.col("feature").alias("internal_standard"))
+    is_key = is_peaks.select(F.col("feature").alias("internal_standard")).distinct()
     unit_volume = run_metadata.select(rep.alias("sample_name"), F.lit(1.0).alias("inj_vol"))
     # the per-file areas feed four branches of the normalisation and the
     # normalised table two of the selection: each is written once
     base = stage(base, "untargeted-bmis-areas")
     normalized = stage(bmis.bmis_normalize(base, is_key, unit_volume, params), "untargeted-bmis-normalized")
     chosen = bmis.bmis_select(normalized, params)
-    names = is_peaks.select(F.col("feature").alias("final_bmis"), F.col("compound_name").alias("bmis")).distinct()
+    # a feature can match several standards: their names share one row
+    names = is_peaks.groupBy(F.col("feature").alias("final_bmis")).agg(
+        F.array_join(F.array_sort(F.collect_set("compound_name")), "; ").alias("bmis")
+    )
     return chosen.join(names, "final_bmis", "left").select(
         F.col("mass_feature").alias("feature"),
         "polarity",
@@ -249,11 +252,19 @@ def bmis_untargeted(
     )
 
 
-def norm_peaks(filled: DataFrame, addiso: DataFrame, chosen: DataFrame, is_peaks: DataFrame) -> DataFrame:
-    """Peak areas normalised by the feature's chosen internal standard; add/iso features dropped."""
+def norm_peaks(
+    filled: DataFrame, addiso: DataFrame, chosen: DataFrame, is_peaks: DataFrame, run_metadata: DataFrame
+) -> DataFrame:
+    """Peak areas normalised by the feature's chosen internal standard; add/iso features dropped.
+
+    One row per peak: the standard is chosen per feature and polarity, and its area is that
+    of its own feature in the same file, whatever number of names that feature has.
+    """
     keep = filled.filter(F.col("feature").isNotNull()).join(addiso.select("feature"), "feature", "left_anti")
-    isa = is_peaks.select(F.col("compound_name").alias("bmis"), "filename", F.col("m_area").alias("is_area"))
-    rows = keep.join(chosen.select("feature", "bmis"), "feature", "left").join(isa, ["bmis", "filename"], "left")
+    keep = keep.join(bounded_broadcast(run_metadata.select("filename", "polarity")), "filename", "left")
+    isa = is_peaks.groupBy(F.col("feature").alias("bmis_feature"), "filename").agg(F.max("m_area").alias("is_area"))
+    choice = chosen.select("feature", "polarity", "bmis", F.when(F.col("bmis").isNotNull(), F.col("bmis_feature")).alias("bmis_feature"))
+    rows = keep.join(choice, ["feature", "polarity"], "left").join(isa, ["bmis_feature", "filename"], "left")
     # per-feature mean as a partial aggregate joined back, so a feature holding
     # a large share of all peaks is never gathered into one task
     means = rows.groupBy("feature").agg(F.avg("is_area").alias("_mean_is"))

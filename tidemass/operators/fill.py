@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemass.functions.stats import safe_div
+from tidemass.operators.sessions import exact_medians, sequence_numbers
 from tidemass.operators.intervals import MZ_BIN, RT_BIN, Range, interval_join
 from tidemass.params import FillParams
 
@@ -20,12 +21,8 @@ PEAK_COLS = ["peak_id", "filename", "feature", "mz", "mzmin", "mzmax", "rt", "rt
 
 def fill_windows(peaks: DataFrame, params: FillParams = FillParams()) -> DataFrame:
     """Median box per feature, widened to ``ppm`` around its centre when narrower."""
-    med = peaks.filter(F.col("feature").isNotNull()).groupBy("feature").agg(
-        F.median("rtmin").alias("rtmin"),
-        F.median("rtmax").alias("rtmax"),
-        F.median("mzmin").alias("mzmin"),
-        F.median("mzmax").alias("mzmax"),
-    )
+    bounds = ["rtmin", "rtmax", "mzmin", "mzmax"]
+    med = exact_medians(peaks.filter(F.col("feature").isNotNull()), ["feature"], {c: c for c in bounds})
     centre = (F.col("mzmin") + F.col("mzmax")) / F.lit(2.0)
     narrow = (F.col("mzmax") - F.col("mzmin")) < centre * F.lit(params.ppm * 1e-6)
     half = centre * F.lit(params.ppm) / F.lit(2e6)
@@ -43,8 +40,7 @@ def fill_peaks(peaks: DataFrame, windows: DataFrame, points: DataFrame, scans: D
 
     ``points``: MS1 points (filename, scan_num, idx, rt, mz, intensity);
     ``scans``: distinct MS1 scans (filename, scan_num, rt).
-    New ids start after the largest existing id and are derived from a hash
-    of (feature, filename), so a recomputed task produces the same ids.
+    New ids continue after the largest existing id, in the order of feature and file.
     """
     files = peaks.select("filename").distinct()
     pts = points.join(files, "filename", "left_semi").select("filename", "rt", "mz", "intensity")
@@ -68,12 +64,11 @@ def fill_peaks(peaks: DataFrame, windows: DataFrame, points: DataFrame, scans: D
         keys=["filename"],
     ).groupBy("feature", "filename").agg(F.count(F.lit(1)).alias("_n_scan"))
     max_id = peaks.agg(F.coalesce(F.max("peak_id"), F.lit(-1))).scalar()
-    new_id = max_id + F.lit(1) + F.pmod(F.xxhash64("feature", "filename"), F.lit(1 << 62))
     spacing = F.greatest(F.lit(1), F.coalesce(F.col("_n_scan"), F.lit(0)) - F.lit(1))
+    numbered = sequence_numbers(cells.join(n_scan, ["feature", "filename"], "left"), [], ["feature", "filename"], "_number")
     filled = (
-        cells.join(n_scan, ["feature", "filename"], "left")
-        .select(
-            new_id.alias("peak_id"),
+        numbered.select(
+            (F.lit(max_id) + F.col("_number")).alias("peak_id"),
             "filename",
             "feature",
             "mz",

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemass.operators.sessions import gap_sessions
+from tidemass.operators.sessions import gap_sessions, sequence_numbers
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,9 @@ def pick_peaks(points: DataFrame, params: PickParams = PickParams()) -> DataFram
     peaks = peaks.withColumn("sn", F.col("maxo") / F.col("_noise")).filter(
         (F.col("n_scans") >= params.min_scans) & (F.col("sn") >= params.min_sn)
     )
-    peak_id = F.xxhash64("filename", "_trace", "_seg")
+    peaks = sequence_numbers(peaks, [], ["filename", "_trace", "_seg"], "peak_id")
     return peaks.select(
-        peak_id.alias("peak_id"), "filename", "mz", "mzmin", "mzmax", "rt", "rtmin", "rtmax",
+        "peak_id", "filename", "mz", "mzmin", "mzmax", "rt", "rtmin", "rtmax",
         "into_area", "maxo", "sn", "n_scans",
     )
 

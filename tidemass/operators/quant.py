@@ -15,9 +15,10 @@ from tidemass.functions.formula import carbon_atoms, element_counts, nitrogen_at
 from tidemass.functions.stats import null_if_any_null_max, null_if_any_null_min, safe_div
 from tidemass.functions.text import part, trim_ws
 from tidemass.operators.bmis import quan_fragments
+from tidemass.operators.sessions import exact_medians
 from tidemass.operators.skyline import standard_type_of
 from tidemass.params import QuantParams
-from tidemass.session import bounded_broadcast
+from tidemass.session import bounded_broadcast, stage
 
 FEATURE = ["mass_feature", "polarity"]
 
@@ -154,14 +155,11 @@ def cn_molecules(env: DataFrame) -> DataFrame:
 
 
 def _summary(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    aggs = []
-    for src, name in cols.items():
-        aggs += [
-            F.median(src).alias(f"{name}_med"),
-            F.min(src).alias(f"{name}_min"),
-            F.max(src).alias(f"{name}_max"),
-        ]
-    return df.groupBy(*FEATURE).agg(*aggs)
+    df = stage(df, "summarised")  # read by both the medians and the bounds
+    bounds = [f(src).alias(f"{name}_{end}") for src, name in cols.items() for f, end in ((F.min, "min"), (F.max, "max"))]
+    medians = exact_medians(df, FEATURE, {src: f"{name}_med" for src, name in cols.items()})
+    order = [f"{name}_{part}" for name in cols.values() for part in ("med", "min", "max")]
+    return df.groupBy(*FEATURE).agg(*bounds).join(medians, FEATURE, "left").select(*FEATURE, *order)
 
 
 def quant_summary(cn: DataFrame) -> DataFrame:

@@ -100,6 +100,22 @@ def sequence_numbers(df: DataFrame, seq_cols: list[str], order: list[str], label
     return (
         sliced.withColumn("_local", local)
         .join(offsets, ["_slice", *seq_cols])
-        .withColumn(label, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(label, (F.col("_local") + F.col("_offset")).cast("long"))
         .drop("_slice", "_local", "_offset")
     )
+
+
+def exact_medians(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """``keys`` and, for each column, its exact median under the given name.
+
+    Nulls don't count; a group without any value in a column has a null there, and one
+    without any value at all has no row. The values of a group are numbered over many
+    tasks and only the one or two in the middle are averaged, so no task holds a group.
+    """
+    values = F.array(*[F.struct(F.lit(name).alias("_name"), F.col(c).cast("double").alias("_value")) for c, name in columns.items()])
+    long = df.select(*keys, F.inline(values)).filter("_value is not null").withColumn("_tie", F.monotonically_increasing_id())
+    group = [*keys, "_name"]
+    numbered = sequence_numbers(long, group, ["_value", "_tie"], "_at").drop("_tie")
+    sizes = numbered.groupBy(*group).agg(F.max("_at").alias("_n"))
+    middle = numbered.join(sizes, group).filter("_at between floor((_n + 1) / 2) and ceil((_n + 1) / 2)")
+    return middle.groupBy(*keys).agg(*[F.avg(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in columns.values()])

@@ -126,9 +126,11 @@ def wide_to_long(wide: DataFrame, id_cols: list[str], value_name: str = "area")
     One row per (ids, gathered column); null cells are kept; the value text is
     parsed like any export measure.
     """
-    gathered = [c for c in wide.columns if c[:1] in ("X", "x") and c not in id_cols]
-    long = wide.unpivot(id_cols, gathered, "replicate_name", "raw_value")
-    return long.select(*id_cols, "replicate_name", parse_measure("raw_value").alias(value_name))
+    named = lambda c: F.col("`" + c.replace("`", "``") + "`")  # names may hold dots
+    ids = [named(c) for c in id_cols]
+    gathered = [named(c) for c in wide.columns if c[:1] in ("X", "x") and c not in id_cols]
+    long = wide.unpivot(ids, gathered, "replicate_name", "raw_value")
+    return long.select(*ids, "replicate_name", parse_measure("raw_value").alias(value_name))
 
 
 def strip_ext(export: DataFrame) -> DataFrame:

@@ -136,5 +136,5 @@ def untargeted_database_job(spark: SparkSession, data_dir: str, out_dir: str | N
     formulas = materialize(
         feat.formula_candidates(feat.feature_summary(filled), feat.formula_masses(t.standards, t.elements)), out,
         "formula_candidates")
-    normed = materialize(feat.norm_peaks(filled, addiso, chosen, is_peaks), out, "norm_peaks")
+    normed = materialize(feat.norm_peaks(filled, addiso, chosen, is_peaks, t.run_metadata), out, "norm_peaks")
     return materialize(feat.norm_feats(normed, stan, formulas), out, "norm_feats")

@@ -21,13 +21,14 @@ def qc_table(spark: SparkSession, data_dir: str, params: QCParams = QCParams())
 
 
 def skyline_combine(spark, data_dir):
-    """Typed, de-duplicated measurement table of both polarity exports."""
-    return typed_export(spark, data_dir)
+    """Typed, de-duplicated measurement table of both polarity exports, written as a table."""
+    return stage(typed_export(spark, data_dir), "typed_measurements")
 
 
 def qc_area_flags(spark, data_dir):
-    """Measurement table with low areas flagged and masked."""
-    return qc_table(spark, data_dir)
+    """Measurement table with low areas flagged and masked, written with the parameters used."""
+    stage(skyline.qc_parameter_rows(spark), "qc_parameters")
+    return stage(qc_table(spark, data_dir), "qc_table")
 
 
 def identify_duplicates(spark, data_dir):
@@ -143,7 +144,7 @@ def _bmis_output(spark, data_dir, qc: DataFrame | None = None):
 
 def bmis_output(spark, data_dir):
     """Sample and pooled areas normalised by each compound's chosen standard."""
-    return _bmis_output(spark, data_dir)
+    return stage(_bmis_output(spark, data_dir), "bmis_output")
 
 
 def bmis_report(spark, data_dir):

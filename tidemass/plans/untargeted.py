@@ -19,8 +19,8 @@ def ms1_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ms1(spark, data_dir):
-    """MS1 spectra flattened to one row per point."""
-    return ms1_points(spark, data_dir)
+    """MS1 spectra flattened to one row per point, written clustered by file."""
+    return stage(spec.clustered_points(ms1_points(spark, data_dir)), "ms1_points")
 
 
 def ingest_ms2(spark, data_dir):
@@ -80,7 +80,8 @@ def fill_windows(spark, data_dir):
 def fill_peaks(spark, data_dir):
     """Peak table with integrated peaks added where a feature was not detected."""
     t = Tables(spark, data_dir)
-    return fill.fill_peaks(t.peaks, fill.fill_windows(t.peaks), ms1_points(spark, data_dir), spec.ms1_scans(t.spectra))
+    filled = fill.fill_peaks(t.peaks, fill.fill_windows(t.peaks), ms1_points(spark, data_dir), spec.ms1_scans(t.spectra))
+    return stage(filled, "filled_peaks")
 
 
 def feature_summary(spark, data_dir):
@@ -101,7 +102,7 @@ def match_standards(spark, data_dir):
 
 def flag_addiso(spark, data_dir):
     """Features that are isotopes or adducts of another ion."""
-    return feat.flag_addiso(is_iso_adduct(spark, data_dir), Tables(spark, data_dir).peaks)
+    return stage(feat.flag_addiso(is_iso_adduct(spark, data_dir), Tables(spark, data_dir).peaks), "addiso_features")
 
 
 def feature_envelopes(spark, data_dir):
@@ -153,7 +154,7 @@ def _norm_peaks(spark, data_dir, stan: DataFrame):
     t = Tables(spark, data_dir)
     is_peaks = stage(internal_standard_peaks(spark, data_dir, stan), "is_peaks")
     chosen = stage(feat.bmis_untargeted(t.peaks, is_peaks, t.run_metadata), "bmis_untargeted")
-    return feat.norm_peaks(fill_peaks(spark, data_dir), flag_addiso(spark, data_dir), chosen, is_peaks)
+    return feat.norm_peaks(fill_peaks(spark, data_dir), flag_addiso(spark, data_dir), chosen, is_peaks, t.run_metadata)
 
 
 def norm_peaks(spark, data_dir):
