@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidemass.llm.text_arrays import LINE_BREAK, Block, Words
+from tidemass.llm.text_arrays import LINE_BREAK, Block, Words, mix
 
 SYMBOLS = b"#*$%&|<>"
 #: Classes of characters: spaces, lower case, upper case, digits, full stops and commas,
@@ -34,8 +34,7 @@ def repeated_lines(block: Block, words: Words) -> np.ndarray:
     lines = block.words(LINE_BREAK)
     filled = np.searchsorted(words.start, lines.start) < np.searchsorted(words.start, lines.end)
     texts, hashes = lines.text[filled], lines.hashes[filled]
-    distinct = np.unique(np.stack([texts.astype(np.uint64), hashes], axis=1), axis=0)[:, 0].astype(np.int64) if len(texts) else texts
-    return np.bincount(texts, minlength=block.count) - np.bincount(distinct, minlength=block.count)
+    return np.bincount(texts, minlength=block.count) - _distinct(texts, hashes, block.count)
 
 
 def repeated_words(block: Block, words: Words, width: int = 3) -> np.ndarray:
@@ -54,5 +53,10 @@ def repeated_words(block: Block, words: Words, width: int = 3) -> np.ndarray:
 
 
 def distinct_words(block: Block, words: Words) -> np.ndarray:
-    keys = np.unique(np.stack([words.text.astype(np.uint64), words.hashes], axis=1), axis=0)[:, 0] if len(words) else np.zeros(0)
-    return np.bincount(keys.astype(np.int64), minlength=block.count)
+    return _distinct(words.text, words.hashes, block.count)
+
+
+def _distinct(texts: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """Different hashes by text."""
+    _, first = np.unique(hashes ^ mix(texts.astype(np.uint64) + np.uint64(1)), return_index=True)
+    return np.bincount(texts[first], minlength=count)
