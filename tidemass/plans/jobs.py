@@ -3,7 +3,7 @@
 Each job reads a data folder, writes every step's table under an output
 folder and returns its main table read back from storage. Steps write through
 :func:`tidemass.sources.sinks.materialize`: a step whose table is already
-complete is not recomputed, so a job that stops (lost executors, a killed
+complete is not recomputed unless its input tables or parameters have changed, so a job that stops (lost executors, a killed
 driver) resumes from its last written step when run again with the same
 ``out_dir``. Reading each step back also cuts the lineage, so later steps plan
 against compact parquet scans instead of the whole upstream plan.
@@ -14,6 +14,9 @@ against compact parquet scans instead of the whole upstream plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,64 +25,77 @@ from tidemass.operators import features as feat
 from tidemass.params import QCParams, TraceParams
 from tidemass.session import fresh_folder
 from tidemass.sources import spectra as spec
-from tidemass.sources.sinks import materialize
-from tidemass.sources.tables import Tables
+from tidemass.sources.sinks import materialize, state_of
+from tidemass.sources.tables import Tables, load
+
+#: Tables in the order in which the jobs of each arm come to need them.
+TARGETED = ("skyline_export", "transitions", "is_key", "sample_key", "standards")
+UNTARGETED = ("spectra", "peaks", "run_metadata", "mass_shifts", "standards", "elements")
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or fresh_folder(spark, label)
 
 
+def _writer(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *params: object) -> Callable[..., DataFrame]:
+    """Writes steps that are made anew if one of the tables or parameters has changed."""
+    return partial(materialize, made_from=state_of({name: load(spark, data_dir, name) for name in tables}, *params))
+
+
 def targeted_qc_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     params: QCParams = QCParams()) -> DataFrame:
     """Type and de-duplicate both polarity exports, report cross-polarity
     duplicates and standard retention-time windows, flag low areas."""
     out = _out(spark, out_dir, "targeted-qc")
+    write = _writer(spark, data_dir, TARGETED[:1], params)
     export = Tables(spark, data_dir).skyline_export
-    typed = materialize(skyline.skyline_combine(export), out, "typed_export")
-    materialize(skyline.identify_duplicates(export), out, "duplicate_compounds")
-    materialize(skyline.rt_reference(typed), out, "rt_reference")
-    materialize(skyline.qc_parameter_rows(spark, params), out, "qc_parameters")
-    return materialize(skyline.qc_area_flags(typed, params), out, "qc_table")
+    typed = write(skyline.skyline_combine(export), out, "typed_export")
+    write(skyline.identify_duplicates(export), out, "duplicate_compounds")
+    write(skyline.rt_reference(typed), out, "rt_reference")
+    write(skyline.qc_parameter_rows(spark, params), out, "qc_parameters")
+    return write(skyline.qc_area_flags(typed, params), out, "qc_table")
 
 
 def targeted_bmis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose each compound's best-matched internal standard; write issues,
     selection, normalised areas and the acceptance report."""
     out = _out(spark, out_dir, "targeted-bmis")
+    write = _writer(spark, data_dir, TARGETED[:4])
     t = Tables(spark, data_dir)
     qc = targeted_qc_job(spark, data_dir, out)
     base = bmis.bmis_base(qc, t.transitions)
-    materialize(bmis.is_issues(base, t.is_key), out, "is_issues")
-    normalized = materialize(bmis.bmis_normalize(base, t.is_key, t.sample_key), out, "bmis_normalized")
-    selection = materialize(bmis.bmis_select(normalized), out, "bmis_selection")
-    materialize(bmis.bmis_report(selection), out, "bmis_report")
-    return materialize(bmis.bmis_output(normalized, selection), out, "bmis_output")
+    write(bmis.is_issues(base, t.is_key), out, "is_issues")
+    normalized = write(bmis.bmis_normalize(base, t.is_key, t.sample_key), out, "bmis_normalized")
+    selection = write(bmis.bmis_select(normalized), out, "bmis_selection")
+    write(bmis.bmis_report(selection), out, "bmis_report")
+    return write(bmis.bmis_output(normalized, selection), out, "bmis_output")
 
 
 def targeted_quant_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Response factors, vial and seawater concentrations, carbon and nitrogen,
     per-sample totals, mole fractions and their summaries."""
     out = _out(spark, out_dir, "targeted-quant")
+    write = _writer(spark, data_dir, TARGETED)
     t = Tables(spark, data_dir)
     normalized_out = targeted_bmis_job(spark, data_dir, out)
     qc = spark.read.parquet(out.rstrip("/") + "/qc_table")
-    inputs = materialize(quant.quant_inputs(qc, t.transitions, t.standards), out, "quant_inputs")
-    ratios = materialize(quant.rf_ratio(inputs), out, "rf_ratio")
-    factors = materialize(quant.response_factors(inputs), out, "response_factors")
+    inputs = write(quant.quant_inputs(qc, t.transitions, t.standards), out, "quant_inputs")
+    ratios = write(quant.rf_ratio(inputs), out, "rf_ratio")
+    factors = write(quant.response_factors(inputs), out, "response_factors")
     vial = quant.quantify_vial(normalized_out, ratios, factors)
     matched = quant.quantify_matched_is(normalized_out, t.is_key)
-    cn = materialize(quant.cn_molecules(quant.env_concentration(vial, matched, t.standards)), out, "cn_molecules")
-    totals = materialize(quant.per_sample_totals(cn), out, "per_sample_totals")
-    materialize(quant.quant_summary(cn), out, "quant_summary")
-    fractions = materialize(quant.mole_fractions(cn, totals), out, "mole_fractions")
-    materialize(quant.mole_fraction_summary(fractions), out, "mole_fraction_summary")
+    cn = write(quant.cn_molecules(quant.env_concentration(vial, matched, t.standards)), out, "cn_molecules")
+    totals = write(quant.per_sample_totals(cn), out, "per_sample_totals")
+    write(quant.quant_summary(cn), out, "quant_summary")
+    fractions = write(quant.mole_fractions(cn, totals), out, "mole_fractions")
+    write(quant.mole_fraction_summary(fractions), out, "mole_fraction_summary")
     return fractions
 
 
 def _ms1_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     points = spec.ingest_ms1(Tables(spark, data_dir).spectra)
-    return materialize(spec.clustered_points(points), out, "ms1_points")
+    write = _writer(spark, data_dir, UNTARGETED[:1])
+    return write(spec.clustered_points(points), out, "ms1_points")
 
 
 def untargeted_qscore_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -87,11 +103,12 @@ def untargeted_qscore_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Flatten raw scans, extract every peak's trace, score all peaks and keep
     those with a quality score of at least ``params.keep_qscore``."""
     out = _out(spark, out_dir, "untargeted-qscore")
+    write = _writer(spark, data_dir, UNTARGETED[:2], params)
     peaks = Tables(spark, data_dir).peaks
     points = _ms1_points(spark, data_dir, out)
-    scored = materialize(traces.peak_qscore(peaks, traces.eic_extract(peaks, points), params), out, "scored_peaks")
+    scored = write(traces.peak_qscore(peaks, traces.eic_extract(peaks, points), params), out, "scored_peaks")
     kept = peaks.join(scored.filter(F.col("qscore") >= params.keep_qscore).select("peak_id", "qscore"), "peak_id")
-    materialize(kept, out, "kept_peaks")
+    write(kept, out, "kept_peaks")
     return scored
 
 
@@ -99,26 +116,28 @@ def untargeted_fill_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Define fill windows, integrate every missing (feature, file) cell and
     write the filled peak table."""
     out = _out(spark, out_dir, "untargeted-fill")
+    write = _writer(spark, data_dir, UNTARGETED[:2])
     t = Tables(spark, data_dir)
     points = _ms1_points(spark, data_dir, out)
-    windows = materialize(fill.fill_windows(t.peaks), out, "fill_windows")
+    windows = write(fill.fill_windows(t.peaks), out, "fill_windows")
     scans = spec.ms1_scans(t.spectra)
-    return materialize(fill.fill_peaks(t.peaks, windows, points, scans), out, "filled_peaks")
+    return write(fill.fill_peaks(t.peaks, windows, points, scans), out, "filled_peaks")
 
 
 def untargeted_deisotope_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Trace-match all filled peaks under every isotope/adduct shift in both
+    """Fill gaps, trace-match all detected peaks under every isotope/adduct shift in both
     directions, flag isotope/adduct features and write feature envelopes."""
     out = _out(spark, out_dir, "untargeted-deisotope")
+    write = _writer(spark, data_dir, UNTARGETED[:4])
     t = Tables(spark, data_dir)
-    filled = untargeted_fill_job(spark, data_dir, out)
+    untargeted_fill_job(spark, data_dir, out)
     points = spark.read.parquet(out.rstrip("/") + "/ms1_points")
-    member = materialize(
-        traces.iso_adduct_matches(filled, points, t.run_metadata, t.mass_shifts, "membership"), out, "is_iso_adduct")
-    found = materialize(
-        traces.iso_adduct_matches(filled, points, t.run_metadata, t.mass_shifts, "discovery"), out, "find_iso_adduct")
-    materialize(feat.feature_envelopes(found, filled), out, "feature_envelopes")
-    return materialize(feat.flag_addiso(member, filled), out, "addiso_features")
+    member = write(
+        traces.iso_adduct_matches(t.peaks, points, t.run_metadata, t.mass_shifts, "membership"), out, "is_iso_adduct")
+    found = write(
+        traces.iso_adduct_matches(t.peaks, points, t.run_metadata, t.mass_shifts, "discovery"), out, "find_iso_adduct")
+    write(feat.feature_envelopes(found, t.peaks), out, "feature_envelopes")
+    return write(feat.flag_addiso(member, t.peaks), out, "addiso_features")
 
 
 def untargeted_database_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,15 +145,16 @@ def untargeted_database_job(spark: SparkSession, data_dir: str, out_dir: str | N
     feature's best-matched internal standard, and per-feature summaries with
     standard, formula, class and structure annotations."""
     out = _out(spark, out_dir, "untargeted-database")
+    write = _writer(spark, data_dir, UNTARGETED)
     t = Tables(spark, data_dir)
     addiso = untargeted_deisotope_job(spark, data_dir, out)
     filled = spark.read.parquet(out.rstrip("/") + "/filled_peaks")
-    stan = materialize(feat.match_standards(feat.feature_summary(filled), t.standards, t.run_metadata), out,
+    stan = write(feat.match_standards(feat.feature_summary(filled), t.standards, t.run_metadata), out,
                        "standard_matches")
-    is_peaks = materialize(feat.internal_standard_peaks(filled, stan, t.standards), out, "is_peaks")
-    chosen = materialize(feat.bmis_untargeted(filled, is_peaks, t.run_metadata), out, "bmis_untargeted")
-    formulas = materialize(
+    is_peaks = write(feat.internal_standard_peaks(filled, stan, t.standards), out, "is_peaks")
+    chosen = write(feat.bmis_untargeted(filled, is_peaks, t.run_metadata), out, "bmis_untargeted")
+    formulas = write(
         feat.formula_candidates(feat.feature_summary(filled), feat.formula_masses(t.standards, t.elements)), out,
         "formula_candidates")
-    normed = materialize(feat.norm_peaks(filled, addiso, chosen, is_peaks, t.run_metadata), out, "norm_peaks")
-    return materialize(feat.norm_feats(normed, stan, formulas), out, "norm_feats")
+    normed = write(feat.norm_peaks(filled, addiso, chosen, is_peaks, t.run_metadata), out, "norm_peaks")
+    return write(feat.norm_feats(normed, stan, formulas), out, "norm_feats")

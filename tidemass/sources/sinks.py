@@ -4,6 +4,7 @@ resumable parquet tables for multi-step jobs."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +46,32 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def materialize(df: DataFrame, base: str, name: str) -> DataFrame:
+def state_of(tables: dict[str, DataFrame], *params: object) -> str:
+    """A text that changes if any file of the tables does, or any of the parameters."""
+    files = [
+        table.select(F.lit(name).alias("name"), "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for name, table in sorted(tables.items())
+    ]
+    found = reduce(DataFrame.unionByName, files).distinct()
+    return f"{found.agg(F.bit_xor(F.xxhash64(*found.columns))).first()[0]} {params}"
+
+
+def materialize(df: DataFrame, base: str, name: str, made_from: str = "") -> DataFrame:
     """Write ``df`` as table ``name`` under ``base`` unless a complete copy exists; read it back.
 
-    A completed table (with its success marker) is reused, so a job that stops
-    resumes from its last written step; reading back also cuts the lineage.
+    A completed table (with its success marker) that was made from the same state of inputs
+    and parameters is reused, so a job that stops resumes from its last written step and a
+    changed run starts anew. The state is kept with the table's schema: both are replaced
+    together. Reading back also cuts the lineage.
     """
     spark = df.sparkSession
     path = _path(base, name)
-    if not _complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
+    if _complete(spark, path):
+        written = spark.read.parquet(path)
+        if written.schema[0].metadata.get("made_from", "") == made_from:
+            return written
+    first = df.columns[0]
+    df.withMetadata(first, {"made_from": made_from}).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
