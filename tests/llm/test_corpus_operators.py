@@ -245,6 +245,13 @@ def test_mixture(docs):
     assert all(0 < row.probability <= 1 for row in found)
 
 
+def test_topics_and_words_of_texts(spark):
+    rows = ["a | b | c", "in 1999 or 2001", "who? me!", "plain\tæøå words\n", "", None, "?1;"]
+    found = spark.createDataFrame([(text,) for text in rows], "text string").select(mixing.form_of("text").alias("form")).collect()
+    assert [row.form.topic for row in found] == ["tables", "figures", "talk", "prose", "prose", "prose", "tables"]
+    assert [row.form.tokens for row in found] == [len(WORDS.findall(text or "")) for text in rows]
+
+
 def test_empty_tables(spark, nothing):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

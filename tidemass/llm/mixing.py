@@ -12,9 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemass.llm.text_arrays import blocks
 from tidemass.session import bounded_broadcast, stage
 
 MARGINS = ("source", "lang", "topic")
@@ -27,20 +30,29 @@ TURNS = 200
 CLOSE = 1e-6
 
 
-def topic_of() -> Column:
-    """A coarse topic, by form: tables, figures, talk or prose."""
-    chars = F.greatest(F.length("text"), F.lit(1))
-    share = lambda signs: (chars - F.length(F.translate("text", signs, ""))) / chars
-    return (
-        F.when(share("|;{}=") > 0.02, "tables")
-        .when(share("0123456789") > 0.02, "figures")
-        .when(share("?!") > 0.01, "talk")
-        .otherwise("prose")
-    )
+#: A text's topic is the first whose signs are more than this share of its characters.
+TOPICS = (("tables", b"|;{}=", 0.02), ("figures", b"0123456789", 0.02), ("talk", b"?!", 0.01))
+OTHER_TOPIC = "prose"
+
 
+FORM = T.StructType([T.StructField("topic", T.StringType()), T.StructField("tokens", T.LongType())])
 
-def tokens_of() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+@F.arrow_udf(FORM)
+def form_of(text: pa.Array) -> pa.Array:
+    """A coarse topic by the form of each text, and its number of words."""
+    topics, tokens = [np.zeros(0, object)], [np.zeros(0, np.int64)]
+    for block in blocks(text):
+        chars = np.maximum(block.per_text((block.data & 0xC0) != 0x80), 1)
+        topic = np.full(block.count, OTHER_TOPIC, dtype=object)
+        for name, signs, least in reversed(TOPICS):
+            sign = np.isin(np.arange(256), list(signs))
+            topic[block.per_text(sign[block.data]) / chars > least] = name
+        topics.append(topic)
+        tokens.append(block.word_counts())
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(topics), pa.string()), pa.array(np.concatenate(tokens), pa.int64())], ["topic", "tokens"]
+    )
 
 
 def rake(cells: pd.DataFrame, flattening: float = FLATTENING, budget: float = BUDGET) -> pd.DataFrame:
@@ -77,16 +89,16 @@ def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET,
     """All columns of ``docs`` and ``topic, tokens, weight, probability, sampled``.
 
     ``docs`` needs ``doc_id, text, source, lang``, and may have a ``topic``; without one,
-    ``topic_of`` gives it. Other columns with the names of the new ones are replaced. Null is
+    ``form_of`` gives it. Other columns with the names of the new ones are replaced. Null is
     a source, language or topic like any other. Texts without words have no weight of their
     own; they share their cell's probability, 1 if the whole cell has no words. Whether a
     document is sampled depends on its number and ``seed`` alone, so repeated rows stay or go
     together.
     """
-    if "topic" not in docs.columns:
-        docs = docs.withColumn("topic", topic_of())
     docs = docs.drop("tokens", "weight", "probability", "sampled")
-    counted = docs.withColumn("tokens", tokens_of())
+    form = form_of("text")
+    new = ["tokens"] if "topic" in docs.columns else ["topic", "tokens"]
+    counted = docs.withColumns({name: form[name] for name in new})
     cells = counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

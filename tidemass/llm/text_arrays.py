@@ -84,11 +84,23 @@ class Block:
         """How many of the bytes are flagged, by text."""
         return _between(flags, self.offsets)
 
-    def words(self, separators: frozenset[int] = SPACES) -> Words:
-        """The longest runs of other bytes than the separators; no run crosses texts."""
+    def word_counts(self, separators: frozenset[int] = SPACES) -> np.ndarray:
+        """Words by text, without finding where each ends."""
+        inside = self._inside(separators)
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        first = self.offsets[self.offsets < len(inside)]
+        begins[first] = inside[first]
+        return self.per_text(begins)
+
+    def _inside(self, separators: frozenset[int]) -> np.ndarray:
         table = np.ones(256, dtype=bool)
         table[list(separators)] = False
-        inside = table[self.data]
+        return table[self.data]
+
+    def words(self, separators: frozenset[int] = SPACES) -> Words:
+        """The longest runs of other bytes than the separators; no run crosses texts."""
+        inside = self._inside(separators)
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
