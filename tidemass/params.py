@@ -55,6 +55,14 @@ class AddisoParams:
     find_area_cor: float = 0.9
 
 
+@dataclass(frozen=True)
+class KeepParams:
+    """How near a feature must be to an ion that clean-up keeps."""
+
+    ppm: float = 5.0
+    rt_tolerance: float = 500.0  # seconds
+
+
 @dataclass(frozen=True)
 class AnnotateParams:
     standard_ppm: float = 10.0

@@ -37,7 +37,7 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or fresh_folder(spark, label)
 
 
-def _writer(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *params: object) -> Callable[..., DataFrame]:
+def step_writer(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *params: object) -> Callable[..., DataFrame]:
     """Writes steps that are made anew if one of the tables or parameters has changed."""
     return partial(materialize, made_from=state_of({name: load(spark, data_dir, name) for name in tables}, *params))
 
@@ -47,7 +47,7 @@ def targeted_qc_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Type and de-duplicate both polarity exports, report cross-polarity
     duplicates and standard retention-time windows, flag low areas."""
     out = _out(spark, out_dir, "targeted-qc")
-    write = _writer(spark, data_dir, TARGETED[:1], params)
+    write = step_writer(spark, data_dir, TARGETED[:1], params)
     export = Tables(spark, data_dir).skyline_export
     typed = write(skyline.skyline_combine(export), out, "typed_export")
     write(skyline.identify_duplicates(export), out, "duplicate_compounds")
@@ -60,7 +60,7 @@ def targeted_bmis_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Choose each compound's best-matched internal standard; write issues,
     selection, normalised areas and the acceptance report."""
     out = _out(spark, out_dir, "targeted-bmis")
-    write = _writer(spark, data_dir, TARGETED[:4])
+    write = step_writer(spark, data_dir, TARGETED[:4])
     t = Tables(spark, data_dir)
     qc = targeted_qc_job(spark, data_dir, out)
     base = bmis.bmis_base(qc, t.transitions)
@@ -75,7 +75,7 @@ def targeted_quant_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Response factors, vial and seawater concentrations, carbon and nitrogen,
     per-sample totals, mole fractions and their summaries."""
     out = _out(spark, out_dir, "targeted-quant")
-    write = _writer(spark, data_dir, TARGETED)
+    write = step_writer(spark, data_dir, TARGETED)
     t = Tables(spark, data_dir)
     normalized_out = targeted_bmis_job(spark, data_dir, out)
     qc = spark.read.parquet(out.rstrip("/") + "/qc_table")
@@ -94,7 +94,7 @@ def targeted_quant_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _ms1_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     points = spec.ingest_ms1(Tables(spark, data_dir).spectra)
-    write = _writer(spark, data_dir, UNTARGETED[:1])
+    write = step_writer(spark, data_dir, UNTARGETED[:1])
     return write(spec.clustered_points(points), out, "ms1_points")
 
 
@@ -103,7 +103,7 @@ def untargeted_qscore_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Flatten raw scans, extract every peak's trace, score all peaks and keep
     those with a quality score of at least ``params.keep_qscore``."""
     out = _out(spark, out_dir, "untargeted-qscore")
-    write = _writer(spark, data_dir, UNTARGETED[:2], params)
+    write = step_writer(spark, data_dir, UNTARGETED[:2], params)
     peaks = Tables(spark, data_dir).peaks
     points = _ms1_points(spark, data_dir, out)
     scored = write(traces.peak_qscore(peaks, traces.eic_extract(peaks, points), params), out, "scored_peaks")
@@ -116,7 +116,7 @@ def untargeted_fill_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Define fill windows, integrate every missing (feature, file) cell and
     write the filled peak table."""
     out = _out(spark, out_dir, "untargeted-fill")
-    write = _writer(spark, data_dir, UNTARGETED[:2])
+    write = step_writer(spark, data_dir, UNTARGETED[:2])
     t = Tables(spark, data_dir)
     points = _ms1_points(spark, data_dir, out)
     windows = write(fill.fill_windows(t.peaks), out, "fill_windows")
@@ -128,7 +128,7 @@ def untargeted_deisotope_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Fill gaps, trace-match all detected peaks under every isotope/adduct shift in both
     directions, flag isotope/adduct features and write feature envelopes."""
     out = _out(spark, out_dir, "untargeted-deisotope")
-    write = _writer(spark, data_dir, UNTARGETED[:4])
+    write = step_writer(spark, data_dir, UNTARGETED[:4])
     t = Tables(spark, data_dir)
     untargeted_fill_job(spark, data_dir, out)
     points = spark.read.parquet(out.rstrip("/") + "/ms1_points")
@@ -145,7 +145,7 @@ def untargeted_database_job(spark: SparkSession, data_dir: str, out_dir: str | N
     feature's best-matched internal standard, and per-feature summaries with
     standard, formula, class and structure annotations."""
     out = _out(spark, out_dir, "untargeted-database")
-    write = _writer(spark, data_dir, UNTARGETED)
+    write = step_writer(spark, data_dir, UNTARGETED)
     t = Tables(spark, data_dir)
     addiso = untargeted_deisotope_job(spark, data_dir, out)
     filled = spark.read.parquet(out.rstrip("/") + "/filled_peaks")

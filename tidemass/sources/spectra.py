@@ -42,6 +42,15 @@ def ingest_ms2(spectra: DataFrame) -> DataFrame:
     )
 
 
+def all_points(scans: DataFrame) -> DataFrame:
+    """Every point of scans of any level, with what is known of its scan. No scan may come twice."""
+    pts = _points(scans, ["ms_level", "polarity", "precursor_mz", "collision_energy"])
+    return pts.select(
+        "filename", "scan_num", F.col("idx").cast("int").alias("idx"), "ms_level", "polarity", "rt",
+        "precursor_mz", "collision_energy", "pt.mz", "pt.intensity",
+    )
+
+
 def ms1_scans(spectra: DataFrame) -> DataFrame:
     """(filename, scan_num, rt) of every distinct MS1 spectrum."""
     return distinct_spectra(spectra, 1).select("filename", "scan_num", "rt")
