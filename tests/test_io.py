@@ -13,7 +13,7 @@ from tidemass.plans import untargeted as ut
 from tidemass.sources import csv as csv_src
 from tidemass.sources import sinks
 from tidemass.sources.tables import Tables
-from tidemass.streaming.export_ingest import ingest_until_current
+from tidemass.streaming.export_ingest import RAW_EXPORT_SCHEMA, ingest_until_current
 
 HEADER = ",".join(csv_src.SKYLINE_TEXT_COLUMNS)
 
@@ -109,6 +109,16 @@ def test_stream_ingest_equals_batch_typing_and_resumes(spark, tmp_path):
     assert again.count() == got.count()
 
 
+def test_stream_ingest_takes_the_corrected_row(spark, tmp_path):
+    row = ("invented", "compound", 90.5, "61.0", "1000", "1", "2", "#N/A", "pos", "a.csv")
+    source, table, ckpt = (str(tmp_path / name) for name in ("in", "table", "ckpt"))
+    spark.createDataFrame([row], RAW_EXPORT_SCHEMA).coalesce(1).write.parquet(source)
+    assert [r.area for r in ingest_until_current(spark, source, table, ckpt).collect()] == [1000.0]
+    corrected = (*row[:4], "900", *row[5:])
+    spark.createDataFrame([corrected], RAW_EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    assert [r.area for r in ingest_until_current(spark, source, table, ckpt).collect()] == [900.0]
+
+
 def test_mgf_text_blocks_are_well_formed(spark, tmp_path):
     blocks = ut.mgf_text(spark, data_dir("sf0.01"))
     path = str(tmp_path / "mgf")

@@ -1,22 +1,16 @@
 """Incremental ingest of instrument exports with Structured Streaming.
 
 New export files dropped into a folder are typed as in
-:func:`tidemass.operators.skyline.skyline_combine` and appended to the
-measurement table only for keys not seen before. The streaming de-duplication
-state holds the keys already written, so a row repeated in a later batch is
-not added twice and a late row is added when it arrives. The checkpoint
-folder records source offsets, the key state and the sink's commit log:
+:func:`tidemass.operators.skyline.skyline_combine` and appended to a log of
+arrivals, each row with the time of its file. The measurement table is the
+latest arrival of every key (:func:`measurements`): a corrected row replaces the
+older one, a repeated row changes nothing, a late row is added when it comes.
+The checkpoint folder records source offsets and the sink's commit log:
 stopping and restarting with the same folders resumes without loss or double
 rows (the file sink commits each batch atomically).
 
-Rows equal in their key are copies in these exports, so keeping the first
-arrival of a key is the same as an upsert by key.
-
-Scale notes: state grows with the number of distinct measurement keys; on a
-cluster use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives off-heap and
-checkpoints incrementally. Per-batch work is a shuffle by key over the new
-rows only.
+Scale notes: the stream keeps no state and shuffles nothing, however many keys
+there are. Reading the table is one aggregate by key, combined before its shuffle.
 """
 
 from __future__ import annotations
@@ -45,14 +39,24 @@ RAW_EXPORT_SCHEMA = T.StructType(
 )
 
 
-def typed_new_rows(stream: DataFrame) -> DataFrame:
-    """Typed measurement rows whose key has not been emitted before."""
-    typed = stream.select(
-        *KEY,
-        F.concat(F.lit("HILIC"), F.col("polarity")).alias("column"),
-        *[parse_measure(m).alias(m) for m in MEASURES],
+ARRIVED = "arrived"
+
+
+def typed_arrivals(stream: DataFrame) -> DataFrame:
+    """Typed measurement rows with the time of the file that brought them."""
+    return stream.select(
+        *KEY, *[parse_measure(m).alias(m) for m in MEASURES], F.col("_metadata.file_modification_time").alias(ARRIVED)
     )
-    return typed.dropDuplicates(KEY)
+
+
+def measurements(arrivals: DataFrame) -> DataFrame:
+    """The measurement table as it stands: the latest arrival of every key.
+
+    Of rows that came at the same time the one with the larger measures counts, null being
+    the smallest, so the result doesn't depend on the order of rows.
+    """
+    latest = arrivals.groupBy(*KEY).agg(F.max(F.struct(ARRIVED, *MEASURES)).alias("latest"))
+    return latest.select(*KEY, F.concat(F.lit("HILIC"), F.col("polarity")).alias("column"), *[f"latest.{m}" for m in MEASURES])
 
 
 def start_export_ingest(
@@ -64,7 +68,7 @@ def start_export_ingest(
     fmt: str = "parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream from ``source_dir`` into the parquet table ``table_dir``.
+    """Start the ingest stream from ``source_dir`` into the log of arrivals ``table_dir``.
 
     With ``available_now`` the query processes every file present (in
     ``files_per_batch`` steps) and stops; otherwise it keeps polling.
@@ -76,7 +80,7 @@ def start_export_ingest(
         .load(source_dir)
     )
     writer = (
-        typed_new_rows(stream)
+        typed_arrivals(stream)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -90,4 +94,4 @@ def ingest_until_current(spark: SparkSession, source_dir: str, table_dir: str, c
     """Process every export file now present and return the measurement table."""
     query = start_export_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return measurements(spark.read.parquet(table_dir))
