@@ -70,6 +70,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "export_file" not in formatted.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_measurements_stay_in_place_for_fragment_flags(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(tg.ion_ratio(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_sequence_numbers_over_slices_equal_a_plain_row_number(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

@@ -15,6 +15,7 @@ from tidemass.functions.stats import safe_div
 from tidemass.operators.sessions import exact_medians, sequence_numbers
 from tidemass.operators.intervals import MZ_BIN, RT_BIN, Range, interval_join
 from tidemass.params import FillParams
+from tidemass.session import bounded_broadcast, stage
 
 PEAK_COLS = ["peak_id", "filename", "feature", "mz", "mzmin", "mzmax", "rt", "rtmin", "rtmax", "into_area", "maxo", "is_filled"]
 
@@ -44,8 +45,10 @@ def fill_peaks(peaks: DataFrame, windows: DataFrame, points: DataFrame, scans: D
     """
     files = peaks.select("filename").distinct()
     pts = points.join(files, "filename", "left_semi").select("filename", "rt", "mz", "intensity")
+    # one row per feature, written first: a feature's points from all files needn't meet in one task
+    boxes = bounded_broadcast(stage(windows.select("feature", "mzmin", "mzmax", "rtmin", "rtmax"), "fill-boxes"))
     hits = interval_join(
-        windows.select("feature", "mzmin", "mzmax", "rtmin", "rtmax"),
+        boxes,
         pts,
         [Range("mz", "mzmin", "mzmax", MZ_BIN), Range("rt", "rtmin", "rtmax", RT_BIN)],
     )

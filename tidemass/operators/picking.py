@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemass.operators.sessions import gap_sessions, sequence_numbers
+from tidemass.session import bounded_broadcast, stage
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,9 @@ def pick_peaks(points: DataFrame, params: PickParams = PickParams()) -> DataFram
     segment's per-scan intensities), maxo, sn, n_scans.
     """
     noise = points.groupBy("filename").agg(F.percentile_approx("intensity", 0.5).alias("_noise"))
-    # one row per file; adaptive execution broadcasts it once its measured size
-    # is known (a row count up front would scan every point a second time)
+    # one row per file, written first: points of a long run then stay where they are read
     strong = (
-        points.join(noise, "filename")
+        points.join(bounded_broadcast(stage(noise, "noise")), "filename")
         .filter(F.col("intensity") > F.col("_noise") * params.noise_factor)
         .withColumn("_lmz", F.log(F.col("mz")) * F.lit(1e6))
         .withColumn("_tb", F.struct("scan_num", "idx"))

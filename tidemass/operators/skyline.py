@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemass.functions.text import blank_to_null, parse_measure, part, replace_first, trim_ws
 from tidemass.params import QCParams
+from tidemass.session import bounded_broadcast, stage
 
 KEY = ["replicate_name", "precursor_ion_name", "product_mz", "polarity"]
 MEASURES = ["retention_time", "area", "background", "height", "mass_error_ppm"]
@@ -192,9 +193,11 @@ def _fragment_rows(typed: DataFrame, transitions: DataFrame) -> DataFrame:
     n_frag = typed.groupBy("precursor_ion_name").agg(
         (F.countDistinct("product_mz") >= 2).alias("two_fragments")
     )
+    # one row per compound, written first: the many rows of a compound need no shuffle
+    n_frag = bounded_broadcast(stage(n_frag, "fragment-counts"))
     rows = (
         typed.join(n_frag, "precursor_ion_name", "left")
-        .join(_transition_flags(transitions), ["precursor_ion_name", "product_mz"], "left")
+        .join(bounded_broadcast(_transition_flags(transitions)), ["precursor_ion_name", "product_mz"], "left")
     )
     qt5 = F.when(F.col("two_fragments") & F.col("quan_trace"), F.lit(0.05) * F.col("product_mz"))
     return rows.withColumn("qt_five_percent", qt5).withColumn(
