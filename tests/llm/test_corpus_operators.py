@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +246,29 @@ def test_mixture(docs):
     assert all(0 < row.probability <= 1 for row in found)
 
 
+def test_sampled_tokens_have_the_wanted_shares(spark):
+    small, unnumbered = F.col("id") % 100 == 0, F.col("id") % 3 == 0
+    docs = spark.range(20_000).select(
+        F.when(~unnumbered, F.col("id")).alias("doc_id"),
+        F.concat(F.lit("some words "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"),
+        F.lit("xx").alias("lang"),
+        F.when(small, "small").otherwise("large").alias("source"),
+    )
+    kept = {row.source: row.tokens for row in mixing.mix(docs).filter("sampled").groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
+    wanted = 0.01**0.7 / (0.01**0.7 + 0.99**0.7)
+    assert abs(kept["small"] / sum(kept.values()) - wanted) < 0.003
+
+
+def test_full_cells_are_made_up_for_by_their_margins():
+    cells = pd.DataFrame([("a", "x", "p", 900), ("a", "y", "p", 10), ("b", "x", "p", 60), ("b", "y", "p", 90)], columns=[*mixing.MARGINS, "tokens"])
+    found = mixing.rake(cells, flattening=0.5, budget=0.4)
+    kept = found["tokens"] * found["probability"]
+    assert found["probability"].max() == 1
+    for margin in mixing.MARGINS:
+        wanted = cells.groupby(margin)["tokens"].sum() ** 0.5
+        assert (kept.groupby(cells[margin]).sum() / kept.sum() - wanted / wanted.sum()).abs().max() < 2e-3
+
+
 def test_topics_and_words_of_texts(spark):
     rows = ["a | b | c", "in 1999 or 2001", "who? me!", "plain\tæøå words\n", "", None, "?1;"]
     found = spark.createDataFrame([(text,) for text in rows], "text string").select(mixing.form_of("text").alias("form")).collect()

@@ -3,7 +3,7 @@
 The corpus is summed into cells, one for each combination of source, language and topic.
 Iterative proportional fitting rakes the cells' token weights to the wanted shares of each
 margin in turn until all hold. Every document of a cell is then kept with the same
-probability, so that the kept tokens follow the weights.
+probability, such that the kept tokens have the wanted shares of every margin.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ FLATTENING = 0.7
 BUDGET = 0.6
 TURNS = 200
 CLOSE = 1e-6
+#: The sample is as large as it can be with sums off by this part at most, found in so many steps.
+NEAR, SEARCH = 1e-3, 16
 
 
 #: A text's topic is the first whose signs are more than this share of its characters.
@@ -58,31 +60,56 @@ def form_of(text: pa.Array) -> pa.Array:
 def rake(cells: pd.DataFrame, flattening: float = FLATTENING, budget: float = BUDGET) -> pd.DataFrame:
     """``cells`` with the raked ``weight`` (a share of all) and the ``probability`` to keep a document.
 
-    No document is kept twice: cells that would need more tokens than they have are kept
-    whole, and the others make up for them.
+    No document is kept twice, so a cell gives no more tokens than it has. Cells that would
+    need more are kept whole, and others of the same source, language and topic make up for
+    them. Where these have too few tokens as well, the whole sample is smaller than
+    ``budget``, as large as the wanted shares allow.
     """
     tokens = cells["tokens"].to_numpy(float)
     total = tokens.sum()
     if not total:
         return cells.assign(weight=0.0, probability=1.0)
-    weight = tokens / total
+    share = tokens / total
     groups = [pd.factorize(cells[margin], use_na_sentinel=False)[0] for margin in MARGINS]
-    wanted = [np.bincount(group, weight) ** flattening * (np.bincount(group, weight) > 0) for group in groups]
+    wanted = [np.bincount(group, share) ** flattening * (np.bincount(group, share) > 0) for group in groups]
+    wanted = [x / x.sum() for x in wanted]
+    pull, least_off = _pulls(share, groups, wanted)
+    low, high = min(budget, 1 / pull[share > 0].max()), budget  # at the lower one no cell is full
+    fitted = low * pull
+    for turn in range(SEARCH):
+        if high - low <= CLOSE:
+            break
+        middle = (low + high) / 2 if turn else high
+        found, off = _pulls(share, groups, [middle * x for x in wanted], limit=1.0)
+        if off <= least_off + NEAR:
+            low, fitted = middle, found
+        else:
+            high = middle
+    return cells.assign(weight=share * pull, probability=np.where(tokens > 0, np.minimum(1, fitted), 1.0))
+
+
+def _pulls(share: np.ndarray, groups: list[np.ndarray], wanted: list[np.ndarray], limit: float = np.inf) -> tuple[np.ndarray, float]:
+    """Factors, ``limit`` at most, that bring the cells' shares to the wanted sums of every
+    margin, and by which part the sums were off in the last turn.
+
+    A cell's factor is the product of one for each of its margins. Cells whose product is
+    beyond the limit are held there, and the rest of their margin is scaled to what is left.
+    """
+    pull, off = np.ones(len(share)), 0.0
     for _ in range(TURNS):
         off = 0.0
-        for group, share in zip(groups, wanted, strict=True):
-            now = np.bincount(group, weight)
-            factor = np.divide(share / share.sum(), now, out=np.zeros_like(now), where=now > 0)
-            off = max(off, np.abs(factor[now > 0] - 1).max())
-            weight = weight * factor[group]
+        for group, want in zip(groups, wanted, strict=True):
+            now = np.bincount(group, share * np.minimum(limit, pull))
+            full = np.bincount(group, share * np.where(pull >= limit, limit, 0.0)) if limit < np.inf else np.zeros_like(now)
+            some = now > 0
+            off = max(off, np.abs(want[some] / now[some] - 1).max())
+            free = some & (want > full) & (now - full > CLOSE * now)
+            factor = np.divide(want, now, out=np.zeros_like(now), where=some)
+            factor[free] = (want - full)[free] / (now - full)[free]
+            pull = pull * factor[group]
         if off < CLOSE:
             break
-    pull = np.divide(weight, tokens / total, out=np.zeros_like(weight), where=tokens > 0)
-    low, high = 0.0, 1 / pull[tokens > 0].min()
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (tokens * np.minimum(1, middle * pull)).sum() < budget * total else (low, middle)
-    return cells.assign(weight=weight, probability=np.where(tokens > 0, np.minimum(1, high * pull), 1.0))
+    return np.minimum(limit, pull), off
 
 
 def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET, seed: int = 0) -> DataFrame:
@@ -93,7 +120,7 @@ def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET,
     a source, language or topic like any other. Texts without words have no weight of their
     own; they share their cell's probability, 1 if the whole cell has no words. Whether a
     document is sampled depends on its number and ``seed`` alone, so repeated rows stay or go
-    together.
+    together. Documents without a number go by their text.
     """
     docs = docs.drop("tokens", "weight", "probability", "sampled")
     form = form_of("text")
@@ -112,5 +139,6 @@ def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET,
     raked = bounded_broadcast(stage(raked.drop("tokens").withColumnsRenamed(keys), "cells"))
     same = [counted[margin].eqNullSafe(raked[name]) for margin, name in keys.items()]
     steps = 1 << 40
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(steps)) / steps
+    number = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    chance = F.pmod(number, F.lit(steps)) / steps
     return counted.join(raked, same).drop(*keys.values()).withColumn("sampled", chance < F.col("probability"))
