@@ -131,6 +131,15 @@ def test_contamination(spark, docs, texts):
     assert found[5].contaminated and found[12].contaminated
 
 
+def test_items_that_share_a_number_or_have_none(spark):
+    own = {i: " ".join(f"{name}{k}" for k in range(12)) for i, name in enumerate("abcde")}
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in own.items()], "doc_id long, text string")
+    items = [(1, own[0]), (1, own[0]), (2, own[1]), (2, "unseen " + own[2][3:]), (2, own[2]), (None, own[3]), (None, "never written"), (7, "e3 e4"), (7, "e3 e4")]
+    found = rows_by_id(contamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
+    assert {i: (row.n_hit, row.n_items) for i, row in found.items()} == {0: (12, 1), 1: (12, 1), 2: (12, 1), 3: (12, 0), 4: (2, 1)}
+    assert found[3].contaminated
+
+
 def test_terms_near_each_other(spark):
     index = spark.createDataFrame([(1, 5, 10), (2, 5, 13), (1, 6, 10), (2, 6, 90)], "term long, doc_id long, position long")
     seeds = spark.createDataFrame([("q", 1, 0, 2), ("q", 2, 1, 2)], "item string, term long, place long, needed long")

@@ -35,8 +35,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     lower case; words are runs of letters and digits, and of all characters beyond ASCII. A
     window has ``window`` words, or all words of a shorter item. Every word inside an
     occurrence counts as hit. Null and empty texts have no words: such items are never found,
-    such documents never hit. ``items_sha256`` is the digest of the numbers of the items found,
-    in the order of text, with commas between them.
+    such documents never hit. ``n_items`` counts the different numbers of the items found, and
+    ``items_sha256`` is the digest of these numbers, in the order of text, with commas between
+    them. Items without a number count for the hits only.
     """
     windows = stage(_windows(benchmark, window), "windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
@@ -49,16 +50,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     empty = docs.sparkSession.createDataFrame([], "term long, n long")
     seeds = stage(rarest_terms(windows, empty if places is None else places), "seeds")
     starts = phrase_starts(build_index(docs, seeds), seeds)
-    found = F.struct((F.col("start") + F.col("first")).alias("start"), "length", "hash", "item").alias("found")
+    found = F.struct((F.col("start") + F.col("first")).alias("start"), "length", "hash", "item_id").alias("found")
     by_doc = stage(starts.join(windows.drop("words"), "item").groupBy("doc_id").agg(F.collect_set(found).alias("found")), "found")
     columns = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
     return docs.select("doc_id", "text").join(bounded_broadcast(by_doc), "doc_id", "left").mapInArrow(_marked, columns)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item, first, length, hash, words``: every window of every item."""
-    texts = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("item is not null")
-    columns = "item string, first long, length int, hash long, words array<long>"
+    """``item, item_id, first, length, hash, words``: every window of every item.
+
+    ``item`` tells items apart by number and text: numbers may be missing, or shared by texts.
+    """
+    texts = benchmark.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("string"), "text").distinct()
+    columns = "item long, item_id string, first long, length int, hash long, words array<long>"
     return texts.mapInArrow(partial(_cut, window=window), columns)
 
 
@@ -73,9 +77,10 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             n, wholes = words.counts(), words.wholes().view(np.int64)
             short = np.flatnonzero((n > 0) & (n < window))
             rows += [(block.first + i, 0, n[i], wholes[i], values[words.first[i] : words.first[i + 1]]) for i in short]
-        items = batch.column("item").take(pa.array([x[0] for x in rows], pa.int64()))
+        at = pa.array([x[0] for x in rows], pa.int64())
+        items = [batch.column(name).take(at) for name in ("item", "item_id")]
         rest = [pa.array([x[k] for x in rows], kind) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())), 1)]
-        yield pa.RecordBatch.from_arrays([items, *rest], ["item", "first", "length", "hash", "words"])
+        yield pa.RecordBatch.from_arrays([*items, *rest], ["item", "item_id", "first", "length", "hash", "words"])
 
 
 def _sorted_terms(terms: DataFrame) -> np.ndarray:
@@ -108,8 +113,8 @@ def rarest_terms(windows: DataFrame, counts: DataFrame, rarest: int = RAREST) ->
 
     ``needed`` is how many of an item's terms any of its windows has at least.
     """
-    placed = windows.select("item", "first", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
-    window = Window.partitionBy("item", "first")
+    placed = windows.select("item", "first", "hash", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
+    window = Window.partitionBy("item", "first", "hash")
     rank = F.row_number().over(window.orderBy("n", "place"))
     ranked = placed.withColumn("rank", rank).withColumn("missing", F.max(F.col("n").isNull()).over(window))
     chosen = ranked.filter(f"not missing and rank <= {rarest}").withColumn("terms", F.count("*").over(window))
@@ -169,9 +174,9 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         real[length] = hashes[mine].view(np.int64)
                     if 0 <= start < len(real[length]) and real[length][start] == place["hash"]:
                         covered[start : start + length] = True
-                        items[i].append(place["item"])
+                        items[i].append(place["item_id"])
                 hits[i] = covered.sum()
-            items = [sorted(set(x)) for x in items]
+            items = [sorted(set(x) - {None}) for x in items]
             columns = {
                 "doc_id": batch.column("doc_id").slice(block.first, block.count),
                 "n_words": n,
