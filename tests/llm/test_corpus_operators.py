@@ -178,6 +178,13 @@ def test_language(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (100, 101, 102))
 
 
+def test_dictionaries_hold_more_than_the_opening_lines(spark):
+    header = "all rights reserved " * 25
+    rows = [("aa", f"{header}{'ordinary words ' * 200}{'abcdefghij'[i]}") for i in range(10)]
+    found = language.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert found["aa"].count(b"ordinary") > found["aa"].count(b"reserved")
+
+
 def test_quality_model(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(w + "###" * (i % 2) for w in invented(rng, 60)), i % 2) for i in range(200)] + [(999, None, 1)]

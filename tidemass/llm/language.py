@@ -37,12 +37,14 @@ def learn_dictionaries(docs: DataFrame, samples: int = SAMPLES, excerpt: int = E
     """Raw dictionaries by language, from the rows of ``text, lang`` without nulls.
 
     For each language texts are dealt into ``samples`` slots and one of each slot is taken,
-    by hash, so that the choice doesn't depend on the order of rows. Only these excerpts
-    come to the driver.
+    by hash, so that the choice doesn't depend on the order of rows. The hash also chooses
+    where in the text the excerpt starts, as many texts may open with the same lines. Only
+    these excerpts come to the driver.
     """
     known = docs.select("lang", "text").dropna().filter("text rlike '\\\\p{L}'").withColumn("hash", F.xxhash64("text"))
     chosen = known.groupBy("lang", F.pmod("hash", F.lit(samples))).agg(F.min("hash").alias("hash")).select("lang", "hash")
-    texts = known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", _letters(F.substring("text", 1, excerpt)).alias("text"))
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - excerpt + 1, F.lit(1))).cast("int") + 1
+    texts = known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", _letters(F.substring("text", start, F.lit(excerpt))).alias("text"))
     found: dict[str, str] = {}
     for row in sorted(texts.distinct().collect()):
         found[row.lang] = found.get(row.lang, "") + row.text + "\n"
