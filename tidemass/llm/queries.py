@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.llm import contamination, divergence_rules, language, mixing, quality_model, repeated_passages, similar_texts, virtual_shards, web_archive
+from tidemass.llm import contamination, divergence_rules, language, license_scan, mixing, quality_model, repeated_passages, similar_texts, vector_codes, virtual_shards, web_archive
 from tidemass.session import fresh_folder
 from tidemass.sources.tables import load
 
@@ -78,3 +78,13 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 35 words and more that recur in the corpus."""
     return repeated_passages.remove_repeated_passages(load(spark, data_dir, "documents")).drop("kept_text")
+
+
+def vectors_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, and what is lost by it."""
+    return vector_codes.compress(load(spark, data_dir, "embeddings"))
+
+
+def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences and rights statements that every document names."""
+    return license_scan.label_summary(license_scan.scan_licenses(load(spark, data_dir, "documents")))
