@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.operators import features, protected, traces
-from tidemass.params import KeepParams
+from tidemass.operators import features, formulas, protected, traces
+from tidemass.params import AnnotateParams, KeepParams
 from tidemass.plans.jobs import step_writer
 from tidemass.session import fresh_folder
 from tidemass.sources import mzml
 from tidemass.sources import spectra as spec
+from tidemass.sources.sinks import read_table
 from tidemass.sources.tables import Tables
 
 RAW = ("mzml_files",)
@@ -56,3 +57,14 @@ def raw_deisotope_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     left = peaks.join(removed.select("feature"), "feature", "left_anti")
     write(features.feature_envelopes(found, left), out, "feature_envelopes")
     return judged
+
+
+def formula_ranking_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        params: AnnotateParams = AnnotateParams()) -> DataFrame:
+    """Every formula that the mass of a remaining feature allows, ranked by its isotopes."""
+    out = out_dir or fresh_folder(spark, "formula-ranking")
+    write = step_writer(spark, data_dir, (*PEAKS, "iso_abundance", "elements"), params)
+    t = Tables(spark, data_dir)
+    left = raw_deisotope_job(spark, data_dir, out).filter("not removed")
+    envelopes = read_table(spark, out, "feature_envelopes")
+    return write(formulas.rank_formulas(left, envelopes, t.iso_abundance, t.elements, params), out, "ranked_formulas")
