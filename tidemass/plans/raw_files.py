@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.operators import features, formulas, protected, traces
-from tidemass.params import AnnotateParams, KeepParams
+from tidemass.operators import feature_table, features, formulas, protected, traces, wavelets
+from tidemass.operators.density import density_features
+from tidemass.operators.sessions import sequence_numbers
+from tidemass.operators.warping import WarpParams, warp
+from tidemass.operators.wavelets import WaveletParams
+from tidemass.params import AnnotateParams, GroupParams, KeepParams, TraceParams
 from tidemass.plans.jobs import step_writer
 from tidemass.session import fresh_folder
 from tidemass.sources import mzml
@@ -68,3 +72,30 @@ def formula_ranking_job(spark: SparkSession, data_dir: str, out_dir: str | None
     left = raw_deisotope_job(spark, data_dir, out).filter("not removed")
     envelopes = read_table(spark, out, "feature_envelopes")
     return write(formulas.rank_formulas(left, envelopes, t.iso_abundance, t.elements, params), out, "ranked_formulas")
+
+
+def raw_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From instrument files to the area of every ion in every file.
+
+    Finds peaks by wavelets, keeps those of good shape, puts all files on one time scale, groups
+    peaks into features by density and fills in what files without a peak show there.
+    """
+    out = out_dir or fresh_folder(spark, "raw-features")
+    picking, shape, warping, groups = WaveletParams(), TraceParams(), WarpParams(), GroupParams()
+    write = step_writer(spark, data_dir, RAW, picking, shape, warping, groups)
+    points = raw_file_ingest_job(spark, data_dir, out).filter("ms_level = 1 and polarity = 'pos'").select(*traces.POINT_COLS)
+    scans = write(wavelets.scan_widths(points), out, "ms1_scans")
+    found = sequence_numbers(wavelets.wavelet_peaks(points, scans, picking), [], ["filename", "mz", "rt"], "peak_id")
+    found = write(found, out, "found_peaks")
+    scored = write(traces.peak_qscore(found, traces.eic_extract(found, points), shape), out, "scored_peaks")
+    good = found.join(scored.filter(F.col("qscore") >= shape.keep_qscore).select("peak_id"), "peak_id", "left_semi")
+
+    strong = points.filter(F.col("intensity") > picking.strong)
+    aligned = write(warp(strong, good, scans, warping), out, "aligned_scans")
+    times = aligned.select("filename", F.col("rt_raw").alias("rt"), F.col("rt_adj").alias("rt_aligned")).distinct()
+    n_files = scans.select("filename").distinct().count()
+    grouped = density_features(good.join(times, ["filename", "rt"]), n_files, params=groups)
+    peaks = write(feature_table.largest_peaks(grouped), out, "feature_peaks")
+    defined = write(feature_table.definitions(peaks, picking.ppm), out, "feature_definitions")
+    timed = scans.select("filename", "scan_num", "width").join(aligned.select("filename", "scan_num", F.col("rt_adj").alias("rt_aligned")), ["filename", "scan_num"])
+    return write(feature_table.with_missing(peaks, defined, points.join(timed, ["filename", "scan_num"])), out, "filled_peaks")
