@@ -262,22 +262,37 @@ def test_mixture(docs):
     assert all(0 < row.probability <= 1 for row in found)
 
 
-def test_sampled_tokens_have_the_wanted_shares(spark):
-    small, unnumbered = F.col("id") % 100 == 0, F.col("id") % 3 == 0
-    docs = spark.range(20_000).select(
+def test_scarce_sources_stay_whole_and_the_others_have_the_wanted_shares(spark):
+    """A tenth of a percent of all documents is too little for its share, so all of it is taken."""
+    name = F.when(F.col("id") % 1000 == 0, "scarce").when(F.col("id") % 4 == 1, "small").otherwise("large")
+    unnumbered = F.col("id") % 3 == 0
+    docs = spark.range(40_000).select(
         F.when(~unnumbered, F.col("id")).alias("doc_id"),
         F.concat(F.lit("some words "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"),
         F.lit("xx").alias("lang"),
-        F.when(small, "small").otherwise("large").alias("source"),
+        name.alias("source"),
+        F.lit("own").alias("cell_source"),
     )
-    kept = {row.source: row.tokens for row in mixing.mix(docs).filter("sampled").groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
-    wanted = 0.01**0.7 / (0.01**0.7 + 0.99**0.7)
-    assert abs(kept["small"] / sum(kept.values()) - wanted) < 0.003
+    sampled = mixing.mix(docs).filter("sampled and cell_source = 'own'")
+    kept = {row.source: row.tokens for row in sampled.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
+    assert kept["scarce"] == 40 * 3
+    assert abs(sum(kept.values()) / 120_000 - mixing.BUDGET) < 0.01
+    wanted = 0.25**0.7 / (0.25**0.7 + 0.749**0.7)
+    assert abs(kept["small"] / (kept["small"] + kept["large"]) - wanted) < 0.01
+
+
+def test_a_tiny_source_does_not_shrink_the_sample():
+    cells = pd.DataFrame([("a", "x", "p", 10**9), ("b", "x", "p", 10**9), ("tiny", "x", "p", 10)], columns=[*mixing.MARGINS, "tokens"])
+    found = mixing.rake(cells)
+    kept = found["tokens"] * found["probability"]
+    assert kept[2] == 10
+    assert abs(kept.sum() / cells["tokens"].sum() / mixing.BUDGET - 1) < 0.01
+    assert kept[0] == pytest.approx(kept[1])
 
 
 def test_full_cells_are_made_up_for_by_their_margins():
     cells = pd.DataFrame([("a", "x", "p", 900), ("a", "y", "p", 10), ("b", "x", "p", 60), ("b", "y", "p", 90)], columns=[*mixing.MARGINS, "tokens"])
-    found = mixing.rake(cells, flattening=0.5, budget=0.4)
+    found = mixing.rake(cells, flattening=0.5, budget=0.38)
     kept = found["tokens"] * found["probability"]
     assert found["probability"].max() == 1
     for margin in mixing.MARGINS:
@@ -285,6 +300,37 @@ def test_full_cells_are_made_up_for_by_their_margins():
         assert (kept.groupby(cells[margin]).sum() / kept.sum() - wanted / wanted.sum()).abs().max() < 2e-3
 
 
+def test_edits_count_once_and_end_what_was_before(spark):
+    """Made-up events: an edit that comes twice, and text at the moment of an edit."""
+    rows = [
+        (1, 1, 1, "user", "delta", "draft"), (1, 1, 2, "user", "edit", "final"), (1, 1, 2, "user", "edit", "final"),
+        (1, 2, 5, "assistant", "edit", "new"), (1, 2, 5, "assistant", "delta", "old"), (1, 2, 6, "assistant", "delta", "er"),
+        (1, 3, 1, "user", "delta", "gone"), (1, 3, 2, "user", "regenerate", None),
+        (1, 4, 1, "user", "delta", "a"), (1, 4, 2, "user", None, "b"), (1, 4, None, "user", "delta", None),
+    ]
+    found = chat_log.fold_events(spark.createDataFrame(rows, "conv_id long, message long, seq long, role string, kind string, text string"))
+    assert {row.message: row.text for row in found.collect()} == {1: "final", 2: "newer", 3: "", 4: "ab"}
+
+
+def test_references_do_not_depend_on_partitions(spark):
+    """One word is common only in the first rows, another one in all."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(["first"] * (3 if i < 40 else 0) + ["often"] + invented(rng, 150)), "xx") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    one, many = (divergence_rules.learn_references(docs.repartition(n)) for n in (1, 60))
+    for a, b in zip(one[0], many[0], strict=True):
+        assert (a == b).all()
+    counts = Counter(word for _, text, _ in rows for word in text.split())
+    common = sorted((n for n in counts.values() if n >= sum(counts.values()) / 500), reverse=True)[:64]
+    assert sorted((one[0][2][:-1] * sum(counts.values())).round().tolist(), reverse=True) == common
+
+    strange = " ".join(f"{i}%{i}#{i}" for i in range(300))
+    judged = rows_by_id(divergence_rules.apply_rules(docs.union(spark.createDataFrame([(1000, strange, None)], docs.schema))))
+    assert not judged[1000].base_failed
+    assert not judged[1000].kept
+    assert all(judged[i].kept for i in range(400))
+
+
 def test_topics_and_words_of_texts(spark):
     rows = ["a | b | c", "in 1999 or 2001", "who? me!", "plain\tæøå words\n", "", None, "?1;"]
     found = spark.createDataFrame([(text,) for text in rows], "text string").select(mixing.form_of("text").alias("form")).collect()

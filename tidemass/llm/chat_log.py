@@ -32,12 +32,15 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` needs ``conv_id, message, seq, role, kind, text``. In the order of ``seq``
     a ``delta`` adds its text, an ``edit`` replaces all text so far by its own and a
     ``regenerate`` drops it. Null texts are empty. Events with equal ``seq`` are taken in the
-    order of kind and text; repeated events count again.
+    order of kind and text. An edit that is delivered twice counts once; a piece of text that
+    is delivered twice is there twice.
     """
-    fresh = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq")))
     parts = F.collect_list(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))
-    grouped = events.groupBy("conv_id", "message").agg(F.max("role").alias("role"), fresh.alias("fresh"), parts.alias("parts"))
-    current = F.expr("filter(sort_array(parts), x -> fresh is null or x.seq >= fresh)")
+    grouped = events.groupBy("conv_id", "message").agg(F.max("role").alias("role"), F.sort_array(parts).alias("parts"))
+    # counted from the end: the last event that starts the text anew, or all of them
+    since = F.array_position(F.reverse(F.transform("parts", lambda x: F.coalesce(x.kind.isin("edit", "regenerate"), F.lit(False)))), True)
+    last = F.when(since > 0, since).otherwise(F.size("parts")).cast("int")
+    current = F.slice("parts", F.size("parts") - last + 1, last)
     text = F.array_join(F.transform(current, lambda x: F.when(x.kind == "regenerate", "").otherwise(x.text)), "")
     return grouped.select("conv_id", "message", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
 

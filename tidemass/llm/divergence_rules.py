@@ -14,16 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemass.llm.text_arrays import blocks
 from tidemass.llm.text_statistics import CLASSES, SYMBOLS, class_counts, repeated_lines, repeated_words
+from tidemass.session import stage
 
-#: Words of one language that a task counts together; of these, words with a smaller
-#: share than LEAST_SHARE are not passed on.
+#: Words of one language that a task counts together.
 HELD = 1 << 20
-LEAST_SHARE = 1 / 2000
 
 RESULT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -59,12 +58,24 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[tuple[np.n
     """For each language: shares of the classes, hashes of the common words (ascending),
     and their shares followed by that of all other words.
 
-    Every row with a language is counted. What comes back has a few dozen numbers for each.
+    Every row with a language is counted, in two turns. The first one finds words that may be
+    common: each task leaves out what is rare in its own rows, and a word that is common in all
+    rows can lose so much by that, but no more. The second turn counts these words exactly, so
+    the references don't depend on how rows are spread. What comes back has a few hundred
+    numbers for each language.
     """
-    counted = docs.filter("lang is not null").select("lang", "text").mapInArrow(_count, "lang string, item long, kind int, n long")
-    totals = counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
-    rows = totals.withColumn("rank", rank).filter(f"kind < 2 or rank <= {rules.common_words}").collect()
+    rare = rules.common_share / 4
+    known = docs.filter("lang is not null").select("lang", "text")
+    columns = "lang string, item long, kind int, n long"
+    summed = lambda counted: counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    first = stage(summed(known.mapInArrow(lambda batches: _count(batches, rare), columns)), "word-counts")
+    sizes = first.filter("kind = 1").select("lang", F.col("n").alias("all"))
+    maybe = first.filter("kind = 2").join(sizes, "lang").filter(F.col("n") >= (rules.common_share - rare) * F.col("all"))
+    candidates: dict[str, list[int]] = {}
+    for row in maybe.select("lang", "item").collect():
+        candidates.setdefault(row.lang, []).append(row.item)
+    exact = summed(known.mapInArrow(lambda batches: _recount(batches, candidates), columns)).collect() if candidates else []
+    rows = first.filter("kind < 2").collect() + exact
     found = []
     for lang in sorted({x.lang for x in rows}):
         own = [x for x in rows if x.lang == lang]
@@ -73,15 +84,16 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[tuple[np.n
             if x.kind == 0:
                 classes[x.item] = x.n
         n = sum(x.n for x in own if x.kind == 1)
-        common = sorted((int(np.int64(x.item).view(np.uint64)), x.n / n) for x in own if x.kind == 2 and x.n >= rules.common_share * n)
+        common = sorted((x for x in own if x.kind == 2 and x.n >= rules.common_share * n), key=lambda x: (-x.n, x.item))[: rules.common_words]
+        pairs = sorted((int(np.int64(x.item).view(np.uint64)), x.n / n) for x in common)
         if n and classes.sum():
-            shares = np.array([share for _, share in common])
-            found.append((classes / classes.sum(), np.array([word for word, _ in common], np.uint64), np.append(shares, max(0, 1 - shares.sum()))))
+            shares = np.array([share for _, share in pairs])
+            found.append((classes / classes.sum(), np.array([word for word, _ in pairs], np.uint64), np.append(shares, max(0, 1 - shares.sum()))))
     return found
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by language: of classes (kind 0), of all words (1), of frequent words (2)."""
+def _count(batches: Iterator[pa.RecordBatch], rare: float) -> Iterator[pa.RecordBatch]:
+    """Counts by language: of classes (kind 0), of all words (1), of words that aren't rare (2)."""
     held: dict[str, list[np.ndarray]] = {}
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), dtype=object)
@@ -93,18 +105,34 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept = held.setdefault(lang, [])
                 kept.append(words.hashes[mine[words.text]])
                 if sum(map(len, kept)) > HELD:
-                    yield from _frequent(lang, held.pop(lang))
+                    yield from _frequent(lang, held.pop(lang), rare)
     for lang, kept in held.items():
-        yield from _frequent(lang, kept)
+        yield from _frequent(lang, kept, rare)
 
 
-def _frequent(lang: str, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _frequent(lang: str, held: list[np.ndarray], rare: float) -> Iterator[pa.RecordBatch]:
     words, n = np.unique(np.concatenate(held), return_counts=True)
-    many = n >= max(1, LEAST_SHARE * n.sum())
+    many = n >= max(1, rare * n.sum())
     yield _rows(lang, 1, np.zeros(1, np.int64), n.sum(keepdims=True))
     yield _rows(lang, 2, words[many].view(np.int64), n[many])
 
 
+def _recount(batches: Iterator[pa.RecordBatch], candidates: dict[str, list[int]]) -> Iterator[pa.RecordBatch]:
+    """How often each language's candidates occur in a task's rows."""
+    known = {lang: np.sort(np.array(items, dtype=np.int64).view(np.uint64)) for lang, items in candidates.items()}
+    totals = {lang: np.zeros(len(items), dtype=np.int64) for lang, items in known.items()}
+    for batch in batches:
+        langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+        for block in blocks(batch.column("text")):
+            words, own = block.lower().words(), langs[block.first : block.first + block.count]
+            for lang in set(own) & known.keys():
+                hashes, items = words.hashes[(own == lang)[words.text]], known[lang]
+                place = np.minimum(np.searchsorted(items, hashes), len(items) - 1)
+                totals[lang] += np.bincount(place[items[place] == hashes], minlength=len(items))
+    for lang, n in totals.items():
+        yield _rows(lang, 2, known[lang].view(np.int64), n)
+
+
 def _rows(lang: str, kind: int, items: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     columns = [pa.array([lang] * len(items), pa.string()), pa.array(items, pa.int64()), pa.array(np.full(len(items), kind), pa.int32())]
     return pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], ["lang", "item", "kind", "n"])

@@ -56,7 +56,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MA
 
     ``score`` is four times the share by which the smallest size is below the second
     smallest, 1 at most. A text that is null or has no letter is ``und``, has score 0 and is
-    rejected; so is every text if there are no dictionaries. Equal sizes go to the language
+    rejected. Without dictionaries all texts are ``und`` with score 0, but only those without a
+    letter are rejected: nothing speaks against the others. Equal sizes go to the language
     that is first in the alphabet, and are rejected.
     """
     texts = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), _letters(F.col("text"))).alias("text"))
@@ -79,5 +80,5 @@ def _identified(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes
             lead = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else float(bool(sizes))
             best.append(sizes[0][1] if sizes else UNKNOWN)
             scores.append(min(1.0, lead * 4))
-            rejected.append(lead < margin or not sizes)
+            rejected.append(not raw or (bool(sizes) and lead < margin))
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(scores, pa.float64()), "rejected": pa.array(rejected, pa.bool_())})

@@ -28,8 +28,8 @@ FLATTENING = 0.7
 BUDGET = 0.6
 TURNS = 200
 CLOSE = 1e-6
-#: The sample is as large as it can be with sums off by this part at most, found in so many steps.
-NEAR, SEARCH = 1e-3, 16
+#: Factors of cells that can't give what is wanted grow no further than this.
+LARGEST = 1e12
 
 
 #: A text's topic is the first whose signs are more than this share of its characters.
@@ -60,10 +60,9 @@ def form_of(text: pa.Array) -> pa.Array:
 def rake(cells: pd.DataFrame, flattening: float = FLATTENING, budget: float = BUDGET) -> pd.DataFrame:
     """``cells`` with the raked ``weight`` (a share of all) and the ``probability`` to keep a document.
 
-    No document is kept twice, so a cell gives no more tokens than it has. Cells that would
-    need more are kept whole, and others of the same source, language and topic make up for
-    them. Where these have too few tokens as well, the whole sample is smaller than
-    ``budget``, as large as the wanted shares allow.
+    No document is kept twice, so a source, language or topic gives no more tokens than it has.
+    One that has too few for its wanted share is kept whole, and the others share the rest of
+    the budget in the wanted proportions. So scarce ones never make the sample smaller.
     """
     tokens = cells["tokens"].to_numpy(float)
     total = tokens.sum()
@@ -71,31 +70,33 @@ def rake(cells: pd.DataFrame, flattening: float = FLATTENING, budget: float = BU
         return cells.assign(weight=0.0, probability=1.0)
     share = tokens / total
     groups = [pd.factorize(cells[margin], use_na_sentinel=False)[0] for margin in MARGINS]
-    wanted = [np.bincount(group, share) ** flattening * (np.bincount(group, share) > 0) for group in groups]
+    there = [np.bincount(group, share) for group in groups]
+    wanted = [own**flattening * (own > 0) for own in there]
     wanted = [x / x.sum() for x in wanted]
-    pull, least_off = _pulls(share, groups, wanted)
-    low, high = min(budget, 1 / pull[share > 0].max()), budget  # at the lower one no cell is full
-    fitted = low * pull
-    for turn in range(SEARCH):
-        if high - low <= CLOSE:
-            break
-        middle = (low + high) / 2 if turn else high
-        found, off = _pulls(share, groups, [middle * x for x in wanted], limit=1.0)
-        if off <= least_off + NEAR:
-            low, fitted = middle, found
-        else:
-            high = middle
-    return cells.assign(weight=share * pull, probability=np.where(tokens > 0, np.minimum(1, fitted), 1.0))
+    pull = _pulls(share, groups, wanted)
+    fitted = _pulls(share, groups, [portions(own, want, budget) for own, want in zip(there, wanted, strict=True)], limit=1.0)
+    return cells.assign(weight=share * pull, probability=np.where(tokens > 0, fitted, 1.0))
+
+
+def portions(there: np.ndarray, wanted: np.ndarray, budget: float) -> np.ndarray:
+    """What each group gives to a sample of ``budget``: all it has, or its part of what is left."""
+    whole = np.zeros(len(there), dtype=bool)
+    while True:
+        rest = wanted[~whole].sum()
+        part = np.where(whole, there, wanted * max(0.0, budget - there[whole].sum()) / (rest or 1))
+        short = ~whole & (part > there)
+        if not short.any():
+            return part
+        whole |= short
 
 
-def _pulls(share: np.ndarray, groups: list[np.ndarray], wanted: list[np.ndarray], limit: float = np.inf) -> tuple[np.ndarray, float]:
-    """Factors, ``limit`` at most, that bring the cells' shares to the wanted sums of every
-    margin, and by which part the sums were off in the last turn.
+def _pulls(share: np.ndarray, groups: list[np.ndarray], wanted: list[np.ndarray], limit: float = np.inf) -> np.ndarray:
+    """Factors, ``limit`` at most, that bring the cells' shares to the wanted sums of every margin.
 
     A cell's factor is the product of one for each of its margins. Cells whose product is
     beyond the limit are held there, and the rest of their margin is scaled to what is left.
     """
-    pull, off = np.ones(len(share)), 0.0
+    pull = np.ones(len(share))
     for _ in range(TURNS):
         off = 0.0
         for group, want in zip(groups, wanted, strict=True):
@@ -106,10 +107,10 @@ def _pulls(share: np.ndarray, groups: list[np.ndarray], wanted: list[np.ndarray]
             free = some & (want > full) & (now - full > CLOSE * now)
             factor = np.divide(want, now, out=np.zeros_like(now), where=some)
             factor[free] = (want - full)[free] / (now - full)[free]
-            pull = pull * factor[group]
+            pull = np.minimum(pull * factor[group], LARGEST)
         if off < CLOSE:
             break
-    return np.minimum(limit, pull), off
+    return np.minimum(limit, pull)
 
 
 def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET, seed: int = 0) -> DataFrame:
@@ -135,10 +136,10 @@ def mix(docs: DataFrame, flattening: float = FLATTENING, budget: float = BUDGET,
 
     # one row for each combination of margins: sums, not documents, meet in this task
     raked = cells.coalesce(1).mapInPandas(fit, cells.schema.simpleString()[7:-1].replace(":", " ") + ", weight double, probability double")
-    keys = {margin: f"cell_{margin}" for margin in MARGINS}
-    raked = bounded_broadcast(stage(raked.drop("tokens").withColumnsRenamed(keys), "cells"))
-    same = [counted[margin].eqNullSafe(raked[name]) for margin, name in keys.items()]
+    raked = bounded_broadcast(stage(raked.drop("tokens"), "cells"))
+    same = [F.col(f"doc.{margin}").eqNullSafe(F.col(f"cell.{margin}")) for margin in MARGINS]
     steps = 1 << 40
     number = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     chance = F.pmod(number, F.lit(steps)) / steps
-    return counted.join(raked, same).drop(*keys.values()).withColumn("sampled", chance < F.col("probability"))
+    found = counted.alias("doc").join(raked.alias("cell"), same).select("doc.*", "cell.weight", "cell.probability")
+    return found.withColumn("sampled", chance < F.col("probability"))

@@ -12,6 +12,14 @@ from tidemass.session import stage
 PLACE_BITS = 40
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """All columns of ``docs`` and a number of each row's own, called ``name``.
 
@@ -26,7 +34,8 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
         docs = stage(docs, "rows")
     columns = [F.col(f"`{column}`") for column in docs.columns]
     files = sorted(row.file_path for row in docs.select(place[0]).distinct().collect())
-    known = docs.sparkSession.createDataFrame(list(enumerate(files)), "_file long, _path string")
-    placed = docs.select(*columns, F.col(place[0]).alias("_path"), F.col(place[1]).alias("_place"))
-    number = F.shiftleft("_file", PLACE_BITS) + F.col("_place")
-    return placed.join(F.broadcast(known), "_path").select(*columns, number.alias(name))
+    file, path, at = (unused(docs, new) for new in ("_file", "_path", "_place"))
+    known = docs.sparkSession.createDataFrame(list(enumerate(files)), f"`{file}` long, `{path}` string")
+    placed = docs.select(*columns, F.col(place[0]).alias(path), F.col(place[1]).alias(at))
+    number = F.shiftleft(file, PLACE_BITS) + F.col(at)
+    return placed.join(F.broadcast(known), path).select(*columns, number.alias(name))
