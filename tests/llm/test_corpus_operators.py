@@ -331,6 +331,25 @@ def test_references_do_not_depend_on_partitions(spark):
     assert all(judged[i].kept for i in range(400))
 
 
+def test_numbers_may_be_shared_or_missing(spark, docs):
+    """Figures of a text don't depend on its number, with a third of all rows under one."""
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, 5).when(F.col("doc_id") % 3 == 1, F.col("doc_id")))
+    benchmark = docs.filter("doc_id in (10, 12, 15)").select(F.col("doc_id").alias("item_id"), "text")
+    figures = lambda found: Counter(tuple(row) for row in found.drop("doc_id").collect())
+    for find in (repeated_passages.remove_repeated_passages, lambda given: contamination.find_contamination(given, benchmark)):
+        assert figures(find(odd)) == figures(find(docs))
+    load = [row.size for row in virtual_shards.placed(odd.filter("octet_length(text) < 5000"), virtual_shards.plan_shards(odd.filter("octet_length(text) < 5000"), shards=3)).groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert max(load) < 1.2 * min(load)
+
+
+def test_texts_without_number_link_others(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, words[:340]), (None, words[:370]), (2, words), (7, ["other"] * 9), (7, ["words"] * 9), (None, ["alone"])]
+    docs = spark.createDataFrame([(i, " ".join(text), "x", "x", "x") for i, text in rows], DOCS)
+    found = similar_texts.similar_texts(docs).select("doc_id", "component_id").collect()
+    assert Counter(tuple(row) for row in found) == Counter([(1, 1), (None, 1), (2, 1), (7, 7), (7, 7), (None, None)])
+
+
 def test_topics_and_words_of_texts(spark):
     rows = ["a | b | c", "in 1999 or 2001", "who? me!", "plain\tæøå words\n", "", None, "?1;"]
     found = spark.createDataFrame([(text,) for text in rows], "text string").select(mixing.form_of("text").alias("form")).collect()

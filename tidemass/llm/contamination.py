@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemass.llm.row_numbers import numbered
 from tidemass.llm.text_arrays import NOT_ALPHANUMERIC, blocks
 from tidemass.session import bounded_broadcast, stage
 
@@ -28,7 +29,7 @@ RAREST = 2
 PASS_TERMS = 1_000_000
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, unique_ids: bool = False) -> DataFrame:
     """Which words of which documents belong to a passage of the benchmark.
 
     ``docs`` needs ``doc_id, text``; ``benchmark`` needs ``item_id, text``. A-Z count as
@@ -37,8 +38,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     occurrence counts as hit. Null and empty texts have no words: such items are never found,
     such documents never hit. ``n_items`` counts the different numbers of the items found, and
     ``items_sha256`` is the digest of these numbers, in the order of text, with commas between
-    them. Items without a number count for the hits only.
+    them. Items without a number count for the hits only. Documents are told apart by row, so
+    they may share a number or have none; ``unique_ids`` says that they don't.
     """
+    given = "doc_id"
+    docs = docs.select("doc_id", "text")
+    if not unique_ids:
+        given = "given_id"
+        docs = numbered(docs, "row").withColumnsRenamed({"doc_id": given, "row": "doc_id"})
     windows = stage(_windows(benchmark, window), "windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
     passes = -(-terms.count() // PASS_TERMS)
@@ -53,7 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     found = F.struct((F.col("start") + F.col("first")).alias("start"), "length", "hash", "item_id").alias("found")
     by_doc = stage(starts.join(windows.drop("words"), "item").groupBy("doc_id").agg(F.collect_set(found).alias("found")), "found")
     columns = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    return docs.select("doc_id", "text").join(bounded_broadcast(by_doc), "doc_id", "left").mapInArrow(_marked, columns)
+    marked = docs.join(bounded_broadcast(by_doc), "doc_id", "left").select(F.col(given).alias("doc_id"), "text", "found")
+    return marked.mapInArrow(_marked, columns)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemass.llm.row_numbers import numbered
 from tidemass.llm.text_arrays import Words, blocks, mix, sliding
 from tidemass.session import stage
 
@@ -53,7 +54,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = max(LEAST_SLICES, -(-size // SLICE_BYTES))
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(slices)).alias("slice"))
+    # by row, since documents may share a number or have none
+    rows = numbered(docs.select("doc_id", "text"), "row")
+    dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("row", F.lit(7)), F.lit(slices)).alias("slice"))
 
     phrases = dealt.select("slice", "text").mapInArrow(
         lambda batches: _counted(batches, lambda words, _: _noted_phrases(words, window, phrase)), "slice long, hash long, n long"

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemass.llm.components import components
+from tidemass.llm.row_numbers import numbered
 from tidemass.llm.text_arrays import Block, blocks, mix
 from tidemass.session import bounded_broadcast, stage
 
@@ -47,13 +48,21 @@ BITS = 2048
 BROADCAST_ROWS = 1_000_000
 
 
-def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT, unique_ids: bool = False) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest ``doc_id`` that links lead to.
 
     ``docs`` needs ``doc_id`` and ``text``. A-Z count as lower case. A text of fewer than
     ``k`` words has one shingle, all its words. A text without words (or null) has none and
-    is alone in its component. Repeated rows are equal texts and share a component.
+    is alone in its component. Repeated rows are equal texts and share a component. Documents
+    are told apart by row, so they may share a number or have none (``unique_ids`` says that they
+    don't): those without one still link others, and have no ``component_id`` if all they link
+    to lack one too.
     """
+    if not unique_ids:
+        rows = numbered(docs.select("doc_id", "text"), "row").withColumnsRenamed({"doc_id": "given_id", "row": "doc_id"})
+        found = stage(similar_texts(rows, k, percent, unique_ids=True).join(rows.select("doc_id", "given_id"), "doc_id"), "groups")
+        smallest = found.groupBy("component_id").agg(F.min("given_id").alias("smallest"))
+        return found.join(smallest, "component_id").select(F.col("given_id").alias("doc_id"), "n_shingles", F.col("smallest").alias("component_id"))
     texts = docs.select("doc_id", "text")
     columns = "doc_id long, n_shingles long, node long, band int, own array<long>, below array<long>"
     sketched = stage(texts.mapInArrow(partial(_sketches, k=k, percent=percent), columns), "sketches")

@@ -23,8 +23,8 @@ MAP = "version int, slot int, shard int, bytes long, rows long"
 
 
 def slot_of(slots: int = SLOTS) -> Column:
-    """The slot of a record. Records without a number go by their text."""
-    return F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(slots)).cast("int")
+    """The slot of a record, by its number and text: many records may share a number or have none."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)).cast("int")
 
 
 def size_of() -> Column:
