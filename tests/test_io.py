@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tidemass.operators import skyline
 from tidemass.plans import targeted as tg
 from tidemass.plans import untargeted as ut
 from tidemass.sources import csv as csv_src
-from tidemass.sources import sinks
+from tidemass.sources import keyed_table, sinks
 from tidemass.sources.tables import Tables
 from tidemass.streaming.export_ingest import RAW_EXPORT_SCHEMA, ingest_until_current
 
@@ -119,12 +120,29 @@ def test_stream_ingest_takes_the_corrected_row(spark, tmp_path):
     assert [r.area for r in ingest_until_current(spark, source, table, ckpt).collect()] == [900.0]
 
 
-def test_mgf_text_blocks_are_well_formed(spark, tmp_path):
-    blocks = ut.mgf_text(spark, data_dir("sf0.01"))
-    path = str(tmp_path / "mgf")
-    sinks.write_mgf(blocks, path)
-    text = "\n".join(r.value for r in spark.read.text(path).collect())
+def test_a_batch_counts_once_and_readers_see_whole_changes(spark, tmp_path):
+    """Also if it is given again after a stop; rows made up for the test."""
+    table, schema = str(tmp_path / "table"), "name string, place int, value double"
+    rows = lambda *given: spark.createDataFrame(list(given), schema)
+    newest = lambda both: both.groupBy("name", "place").agg(F.max("value").alias("value"))
+    assert keyed_table.read(spark, table, schema).count() == 0
+    keyed_table.change(table, rows(("a", 1, 1.0), ("b", 1, 1.0), (None, 1, 5.0)), ["name"], newest, 0)
+    before = keyed_table.buckets(spark, table)
+    keyed_table.change(table, rows(("a", 1, 2.0), ("a", 2, 7.0)), ["name"], newest, 1)
+    keyed_table.change(table, rows(("a", 1, 99.0)), ["name"], newest, 1)
+    found = sorted((r.name or "", r.place, r.value) for r in keyed_table.read(spark, table, schema).collect())
+    assert found == [("", 1, 5.0), ("a", 1, 2.0), ("a", 2, 7.0), ("b", 1, 1.0)]
+    after = keyed_table.buckets(spark, table)
+    assert sum(before.get(name) != folder for name, folder in after.items()) == 1
+
+
+def test_mgf_text_is_written_in_order(spark, tmp_path):
+    blocks = ut.mgf_text(spark, data_dir("sf0.01"), str(tmp_path))
+    parts = sorted(name for name in os.listdir(tmp_path / "mgf") if name.startswith("part-"))
+    text = "".join((tmp_path / "mgf" / name).read_text() for name in parts)
     assert text.count("BEGIN IONS") == text.count("END IONS") == blocks.count() > 0
+    titles = re.findall("TITLE=(.*)", text)
+    assert titles == sorted(titles)
     for block in blocks.limit(20).collect():
         lines = block.text.strip().split("\n")
         peaks = [tuple(map(float, ln.split())) for ln in lines[5:-1]]

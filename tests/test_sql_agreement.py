@@ -17,6 +17,7 @@ from tidemass.operators import bmis_sql as bsql
 from tidemass.operators import features_sql as fsql
 from tidemass.operators import quant_sql as qsql
 from tidemass.operators import skyline_sql as sky
+from tidemass.plans import jobs
 from tidemass.plans import targeted as tg
 from tidemass.plans import untargeted as ut
 
@@ -51,6 +52,8 @@ CASES = {
     "per_sample_totals": (tg.per_sample_totals, qsql.SAMPLE_CN_TOTALS),
     "mole_fractions": (tg.mole_fractions, qsql.MOLE_FRACTIONS),
     "mole_fraction_summary": (tg.mole_fraction_summary, qsql.MOLE_FRACTION_SUMMARY),
+    "matrix_calibration": (jobs.matrix_calibration_job, qsql.CALIBRATED_AMOUNTS),
+    "single_polarity": (jobs.single_polarity_job, sky.SINGLE_POLARITY_TABLE),
     "formula_elements": (tg.formula_elements, qsql.FORMULA_ELEMENT_COUNTS),
     "ingest_ms1": (ut.ingest_ms1, fsql.MS1_POINTS),
     "ingest_ms2": (ut.ingest_ms2, fsql.MS2_POINTS),
@@ -77,6 +80,7 @@ CASES = {
 AT_SCALE = [
     "bmis_select", "bmis_output", "quantify_vial", "mole_fractions", "eic_extract", "peak_qscore",
     "trace_match", "is_iso_adduct", "isotope_counts", "fill_windows", "group_features", "match_standards",
+    "matrix_calibration", "single_polarity",
 ]
 
 PARAMS = [pytest.param(name, "odd", id=f"{name}-odd") for name in CASES]

@@ -145,3 +145,33 @@ FORMULA_ELEMENT_COUNTS = """SELECT formula, regexp_extract(tok, '^[A-Z][a-z]*',
 FROM (SELECT formula, unnest(regexp_extract_all(formula, '[A-Z][a-z]*[0-9]*')) AS tok
       FROM (SELECT DISTINCT formula FROM standards WHERE formula IS NOT NULL))
 GROUP BY formula, element"""
+
+# seawater amounts by response ratios measured with standards in water and in matrix
+CALIBRATED_AMOUNTS = f"""WITH {OUTPUT_CTE},
+{QUANT_STEPS},
+listed AS (
+  SELECT {_TRIM} AS precursor_ion_name, polarity, arg_min({{'mix': mix, 'ratio': rf_ratio}}, compound_name) AS s
+  FROM standards WHERE column_name = 'HILIC' AND conc_um IS NOT NULL GROUP BY 1, 2
+),
+runs AS (
+  SELECT r.*, {_STANDARD_TYPE.format(n="replicate_name")} AS kind, s.ratio AS listed_ratio
+  FROM rf_rows r JOIN listed USING (precursor_ion_name, polarity)
+  WHERE NOT contains(replicate_name, 'Stds') OR contains(replicate_name, 'Stds' || s.mix)
+),
+calibrated AS (
+  SELECT precursor_ion_name AS mass_feature, polarity, any_value(listed_ratio) AS listed_ratio,
+    CASE WHEN bool_and(rf IS NOT NULL) FILTER (WHERE kind = 'Standards_Water') THEN
+      (min(rf) FILTER (WHERE kind = 'Standards_Water') + max(rf) FILTER (WHERE kind = 'Standards_Water')) / 2 END AS rf_ave,
+    (avg(rf) FILTER (WHERE kind = 'Standards_Matrix') - coalesce(avg(rf) FILTER (WHERE kind = 'Water_Matrix'), 0))
+      / nullif(avg(rf) FILTER (WHERE kind = 'Standards_Water'), 0) AS measured
+  FROM runs GROUP BY 1, 2
+),
+amounts AS (
+  SELECT replicate_name, mass_feature, polarity, rf_ave,
+    CASE WHEN measured > 0 THEN measured ELSE listed_ratio END AS ratio, adjusted_area
+  FROM bmis_out JOIN calibrated USING (mass_feature, polarity)
+)
+SELECT replicate_name, mass_feature, polarity, rf_ave, ratio AS rf_ratio,
+  adjusted_area / nullif(rf_ave, 0) / nullif(ratio, 0) AS umol_in_vial,
+  adjusted_area / nullif(rf_ave, 0) / nullif(ratio, 0) * 1e-6 * 400 / 5 * 1000 * 2 AS nmol_in_enviro
+FROM amounts"""

@@ -117,3 +117,18 @@ FROM sample_key WHERE contains(sample_name, '_Std_')"""
 SAMPLE_KEY_FOR_JOIN = """SELECT regexp_replace(sample_name, '-', '.') AS sample_name,
   nullif(regexp_replace(notes, '^\\s+|\\s+$', '', 'g'), '') AS notes, inj_vol, dilution_factor
 FROM sample_key"""
+
+# each compound in the polarity whose areas are spread less; internal standards keep both
+SINGLE_POLARITY_TABLE = f"""WITH {QC_TABLE_CTE},
+twice AS ({CROSS_POLARITY_DUPLICATES}),
+spreads AS (
+  SELECT precursor_ion_name, polarity,
+    CASE WHEN count(area_with_qc) > 1 THEN stddev_samp(area_with_qc) / nullif(avg(area_with_qc), 0) END AS spread
+  FROM qc WHERE precursor_ion_name IN (SELECT precursor_ion_name FROM twice)
+    AND precursor_ion_name NOT IN (SELECT internal_standard FROM is_key)
+  GROUP BY 1, 2
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY precursor_ion_name ORDER BY spread NULLS LAST, polarity DESC) AS place FROM spreads
+)
+SELECT * FROM qc WHERE (precursor_ion_name, polarity) NOT IN (SELECT (precursor_ion_name, polarity) FROM placed WHERE place > 1)"""

@@ -20,12 +20,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.operators import bmis, fill, quant, skyline, traces
+from tidemass.operators import bmis, calibration, fill, polarity, quant, skyline, traces
 from tidemass.operators import features as feat
 from tidemass.params import QCParams, TraceParams
 from tidemass.session import fresh_folder
 from tidemass.sources import spectra as spec
-from tidemass.sources.sinks import materialize, state_of
+from tidemass.sources.sinks import materialize, read_table, state_of
 from tidemass.sources.tables import Tables, load
 
 #: Tables in the order in which the jobs of each arm come to need them.
@@ -92,6 +92,28 @@ def targeted_quant_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return fractions
 
 
+def matrix_calibration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seawater amounts corrected for the signal that each compound loses in the sample matrix."""
+    out = _out(spark, out_dir, "matrix-calibration")
+    write = step_writer(spark, data_dir, TARGETED)
+    t = Tables(spark, data_dir)
+    normalized = targeted_bmis_job(spark, data_dir, out)
+    inputs = write(quant.quant_inputs(read_table(spark, out, "qc_table"), t.transitions, t.standards), out, "quant_inputs")
+    runs = calibration.calibration_runs(inputs, t.standards)
+    ratios = write(calibration.measured_ratios(runs), out, "matrix_ratios")
+    return write(calibration.calibrated_amounts(normalized, ratios), out, "calibrated_amounts")
+
+
+def single_polarity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The checked measurement table with each compound in its better polarity only."""
+    out = _out(spark, out_dir, "single-polarity")
+    write = step_writer(spark, data_dir, ("skyline_export", "is_key"))
+    qc = targeted_qc_job(spark, data_dir, out)
+    spreads = write(polarity.polarity_spreads(qc, read_table(spark, out, "duplicate_compounds")), out, "polarity_spreads")
+    poorer = write(polarity.poorer_polarities(spreads, Tables(spark, data_dir).is_key), out, "left_out_polarities")
+    return write(polarity.single_polarity(qc, poorer), out, "single_polarity_table")
+
+
 def _ms1_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     points = spec.ingest_ms1(Tables(spark, data_dir).spectra)
     write = step_writer(spark, data_dir, UNTARGETED[:1])

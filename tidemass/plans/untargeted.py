@@ -10,7 +10,7 @@ from tidemass.operators import alignment, fill, picking, traces
 from tidemass.operators import spectra_export as export
 from tidemass.sources import sinks
 from tidemass.sources import spectra as spec
-from tidemass.session import stage
+from tidemass.session import fresh_folder, stage
 from tidemass.sources.tables import Tables
 
 
@@ -180,11 +180,16 @@ def rt_alignment_fit(spark, data_dir):
     return alignment.fit_alignment(anchors, spec.ms1_scans(t.spectra))
 
 
-def mgf_text(spark, data_dir):
-    """MGF blocks of every feature: its representative MS1 spectrum and one fragment block per voltage."""
+def mgf_text(spark, data_dir, out_dir=None):
+    """Every feature's spectra as MGF text: its representative MS1 spectrum and one fragment block per voltage.
+
+    The text files are written to the new folder ``mgf`` below ``out_dir``; their blocks are returned as well.
+    """
     t = Tables(spark, data_dir)
     rep = export.representative_peaks(t.peaks)
     features = feat.feature_summary(t.peaks).select("feature", "mzmed")
     ms1 = export.ms1_spectra(rep, spec.ms1_scans(t.spectra), ms1_points(spark, data_dir))
     ms2 = export.ms2_spectra(rep, spec.ingest_ms2(t.spectra))
-    return sinks.mgf_blocks(features, ms1, ms2)
+    blocks = stage(sinks.mgf_blocks(features, ms1, ms2), "mgf-blocks")
+    sinks.write_mgf(blocks, f"{(out_dir or fresh_folder(spark, 'mgf')).rstrip('/')}/mgf")
+    return blocks

@@ -112,11 +112,10 @@ def mgf_blocks(features: DataFrame, ms1: DataFrame, ms2: DataFrame) -> DataFrame
 
 
 def write_mgf(blocks: DataFrame, path: str) -> None:
-    """Write MGF blocks as text files, each feature's blocks together and in order."""
+    """Write MGF blocks as text files that hold all features in order, each with its blocks in order."""
     (
-        blocks.repartition("feature")
+        blocks.repartitionByRange("feature", "ms_level", "voltage")
         .sortWithinPartitions("feature", "ms_level", "voltage")
         .select("text")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )

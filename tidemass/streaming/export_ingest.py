@@ -1,16 +1,13 @@
 """Incremental ingest of instrument exports with Structured Streaming.
 
 New export files dropped into a folder are typed as in
-:func:`tidemass.operators.skyline.skyline_combine` and appended to a log of
-arrivals, each row with the time of its file. The measurement table is the
-latest arrival of every key (:func:`measurements`): a corrected row replaces the
-older one, a repeated row changes nothing, a late row is added when it comes.
-The checkpoint folder records source offsets and the sink's commit log:
-stopping and restarting with the same folders resumes without loss or double
-rows (the file sink commits each batch atomically).
-
-Scale notes: the stream keeps no state and shuffles nothing, however many keys
-there are. Reading the table is one aggregate by key, combined before its shuffle.
+:func:`tidemass.operators.skyline.skyline_combine` and put into a stored table by key: a corrected
+row replaces the older one, a repeated row changes nothing, a late row is added when it comes.
+The checkpoint folder records which files have been read. Stopping and restarting with the same
+folders resumes without loss or double rows, as the table knows the batches it has taken in
+(:mod:`tidemass.sources.keyed_table`).
+
+Scale notes: the stream keeps no state. A batch rewrites the buckets of its replicates only.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemass.functions.text import parse_measure
 from tidemass.operators.skyline import KEY, MEASURES
+from tidemass.sources import keyed_table
 
 RAW_EXPORT_SCHEMA = T.StructType(
     [
@@ -49,14 +47,22 @@ def typed_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def measurements(arrivals: DataFrame) -> DataFrame:
-    """The measurement table as it stands: the latest arrival of every key.
+def latest_rows(arrivals: DataFrame) -> DataFrame:
+    """The latest arrival of every key, with the columns of ``arrivals``.
 
     Of rows that came at the same time the one with the larger measures counts, null being
     the smallest, so the result doesn't depend on the order of rows.
     """
     latest = arrivals.groupBy(*KEY).agg(F.max(F.struct(ARRIVED, *MEASURES)).alias("latest"))
-    return latest.select(*KEY, F.concat(F.lit("HILIC"), F.col("polarity")).alias("column"), *[f"latest.{m}" for m in MEASURES])
+    return latest.select(*KEY, *[f"latest.{m}" for m in (*MEASURES, ARRIVED)])
+
+
+def measurements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The measurement table as it stands."""
+    kinds = {"product_mz": "double", ARRIVED: "timestamp"} | dict.fromkeys(MEASURES, "double")
+    schema = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in (*KEY, *MEASURES, ARRIVED))
+    column = F.concat(F.lit("HILIC"), F.col("polarity")).alias("column")
+    return keyed_table.read(spark, table_dir, schema).select(*KEY, column, *MEASURES)
 
 
 def start_export_ingest(
@@ -68,7 +74,7 @@ def start_export_ingest(
     fmt: str = "parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream from ``source_dir`` into the log of arrivals ``table_dir``.
+    """Start the ingest stream from ``source_dir`` into the stored table ``table_dir``.
 
     With ``available_now`` the query processes every file present (in
     ``files_per_batch`` steps) and stops; otherwise it keeps polling.
@@ -79,14 +85,13 @@ def start_export_ingest(
         .format(fmt)
         .load(source_dir)
     )
-    writer = (
-        typed_arrivals(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+
+    def put(batch: DataFrame, number: int) -> None:
+        keyed_table.change(table_dir, batch, ["replicate_name"], latest_rows, number)
+
+    writer = typed_arrivals(stream).writeStream.foreachBatch(put).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(table_dir)
+    return writer.start()
 
 
 def ingest_until_current(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -94,4 +99,4 @@ def ingest_until_current(spark: SparkSession, source_dir: str, table_dir: str, c
     """Process every export file now present and return the measurement table."""
     query = start_export_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()
-    return measurements(spark.read.parquet(table_dir))
+    return measurements(spark, table_dir)
