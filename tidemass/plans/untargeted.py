@@ -44,9 +44,9 @@ def trace_match(spark, data_dir):
     return traces.trace_match(Tables(spark, data_dir).peaks, ms1_points(spark, data_dir))
 
 
-def _iso(spark, data_dir, direction):
+def _iso(spark, data_dir, direction, points: DataFrame | None = None):
     t = Tables(spark, data_dir)
-    return traces.iso_adduct_matches(t.peaks, ms1_points(spark, data_dir), t.run_metadata, t.mass_shifts, direction)
+    return traces.iso_adduct_matches(t.peaks, points or ms1_points(spark, data_dir), t.run_metadata, t.mass_shifts, direction)
 
 
 def is_iso_adduct(spark, data_dir):
@@ -77,10 +77,11 @@ def fill_windows(spark, data_dir):
     return fill.fill_windows(Tables(spark, data_dir).peaks)
 
 
-def fill_peaks(spark, data_dir):
+def fill_peaks(spark, data_dir, points: DataFrame | None = None):
     """Peak table with integrated peaks added where a feature was not detected."""
     t = Tables(spark, data_dir)
-    filled = fill.fill_peaks(t.peaks, fill.fill_windows(t.peaks), ms1_points(spark, data_dir), spec.ms1_scans(t.spectra))
+    points = points or ms1_points(spark, data_dir)
+    filled = fill.fill_peaks(t.peaks, fill.fill_windows(t.peaks), points, spec.ms1_scans(t.spectra))
     return stage(filled, "filled_peaks")
 
 
@@ -100,9 +101,9 @@ def match_standards(spark, data_dir):
     return feat.match_standards(feat.feature_summary(t.peaks), t.standards, t.run_metadata)
 
 
-def flag_addiso(spark, data_dir):
+def flag_addiso(spark, data_dir, points: DataFrame | None = None):
     """Features that are isotopes or adducts of another ion."""
-    return stage(feat.flag_addiso(is_iso_adduct(spark, data_dir), Tables(spark, data_dir).peaks), "addiso_features")
+    return stage(feat.flag_addiso(_iso(spark, data_dir, "membership", points), Tables(spark, data_dir).peaks), "addiso_features")
 
 
 def feature_envelopes(spark, data_dir):
@@ -154,7 +155,8 @@ def _norm_peaks(spark, data_dir, stan: DataFrame):
     t = Tables(spark, data_dir)
     is_peaks = stage(internal_standard_peaks(spark, data_dir, stan), "is_peaks")
     chosen = stage(feat.bmis_untargeted(t.peaks, is_peaks, t.run_metadata), "bmis_untargeted")
-    return feat.norm_peaks(fill_peaks(spark, data_dir), flag_addiso(spark, data_dir), chosen, is_peaks, t.run_metadata)
+    points = ingest_ms1(spark, data_dir)  # written once, read for filling and for flagging
+    return feat.norm_peaks(fill_peaks(spark, data_dir, points), flag_addiso(spark, data_dir, points), chosen, is_peaks, t.run_metadata)
 
 
 def norm_peaks(spark, data_dir):
@@ -176,7 +178,7 @@ def peak_picking(spark, data_dir):
 def rt_alignment_fit(spark, data_dir):
     """Fitted retention-time alignment of every file to the centre file."""
     t = Tables(spark, data_dir)
-    anchors = picking.pick_peaks(ms1_points(spark, data_dir))
+    anchors = stage(picking.pick_peaks(ms1_points(spark, data_dir)), "anchors")
     return alignment.fit_alignment(anchors, spec.ms1_scans(t.spectra))
 
 

@@ -2,18 +2,35 @@
 into one row per centroid point.
 
 Spectra arrive with repeats (the same (filename, scan_num) twice) and late
-rows; both collapse on (filename, scan_num) before flattening, so the big
+rows; repeats are left out by (filename, scan_num) before flattening, so the big
 point table is never de-duplicated itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemass.session import bounded_broadcast, stage
+
 
 def distinct_spectra(spectra: DataFrame, ms_level: int) -> DataFrame:
-    return spectra.filter(F.col("ms_level") == ms_level).dropDuplicates(["filename", "scan_num"])
+    """Spectra of one level, each (filename, scan_num) once.
+
+    Repeats are found by their keys and their places in the table's files, and left out when
+    the table is read. So the arrays stay where they are. Only rows that don't come from
+    files, or have very many repeats, are shuffled whole.
+    """
+    key = ["filename", "scan_num"]
+    rows = spectra.filter(F.col("ms_level") == ms_level)
+    try:
+        placed = rows.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return rows.dropDuplicates(key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("_place"))
+    repeats = stage(placed.select(*key, "_place").withColumn("_copy", copy).filter("_copy > 1").select("_place"), "repeated-spectra")
+    return placed.join(bounded_broadcast(repeats), "_place", "left_anti").select(*spectra.columns)
 
 
 def _points(spectra: DataFrame, extra: list) -> DataFrame:
@@ -53,7 +70,7 @@ def all_points(scans: DataFrame) -> DataFrame:
 
 def ms1_scans(spectra: DataFrame) -> DataFrame:
     """(filename, scan_num, rt) of every distinct MS1 spectrum."""
-    return distinct_spectra(spectra, 1).select("filename", "scan_num", "rt")
+    return spectra.filter("ms_level = 1").select("filename", "scan_num", "rt").dropDuplicates(["filename", "scan_num"])
 
 
 def clustered_points(points: DataFrame, n_partitions: int | None = None) -> DataFrame:
