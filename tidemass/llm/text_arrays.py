@@ -178,6 +178,8 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Itera
         high = min(high, len(column))
         yield Block(low, buffer[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
         low = high
+    # workers live on after a task, and would keep what earlier columns took
+    pa.default_memory_pool().release_unused()
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
