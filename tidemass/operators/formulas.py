@@ -65,6 +65,12 @@ def written() -> Column:
     return F.concat_ws("", *map(part, ELEMENTS))
 
 
+def count_of(element: str, formula: str) -> Column:
+    """How often an element of ``ELEMENTS`` stands in a formula that :func:`written` wrote."""
+    digits = F.regexp_extract(formula, f"{element}([0-9]*)", 1)
+    return F.when(~F.col(formula).contains(element), 0).when(digits == "", 1).otherwise(digits.try_cast("int"))
+
+
 def isotope_ratios(envelopes: DataFrame, iso_abundance: DataFrame) -> DataFrame:
     """(feature, isotopes): the measured ratio of each isotope to the ion itself, with what its
     expected ratio depends on. ``envelopes``: (feature, shift_name, mean_m_area, mean_shift_area)."""

@@ -68,3 +68,14 @@ class AnnotateParams:
     standard_ppm: float = 10.0
     formula_ppm: float = 5.0
     formula_low_mz: float = 200.0
+
+
+@dataclass(frozen=True)
+class FragmentParams:
+    precursor_ppm: float = 10.0  # how near a fragment spectrum's ion must be to the peak
+    precursor_width: float = 0.5  # m/z below the ion where fragments begin
+    width: float = 0.002  # m/z within which fragments of an ion are the same
+    min_share: float = 0.1  # fragments must be in more than this share of the ion's spectra
+    mass_error: float = 2.0  # usual error of a fragment's mass in ppm
+    low_mz: float = 200.0  # lighter fragments have the error of this m/z
+    plain_loss: float = 0.5  # worth of a fragment that no common loss leads to

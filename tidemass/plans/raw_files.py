@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.operators import feature_table, features, formulas, protected, traces, wavelets
+from tidemass.operators import feature_table, features, formulas, fragment_trees, protected, traces, wavelets
 from tidemass.operators.density import density_features
 from tidemass.operators.sessions import sequence_numbers
 from tidemass.operators.warping import WarpParams, warp
 from tidemass.operators.wavelets import WaveletParams
-from tidemass.params import AnnotateParams, GroupParams, KeepParams, TraceParams
+from tidemass.params import AnnotateParams, FragmentParams, GroupParams, KeepParams, TraceParams
 from tidemass.plans.jobs import step_writer
 from tidemass.session import fresh_folder
 from tidemass.sources import mzml
@@ -74,6 +74,21 @@ def formula_ranking_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return write(formulas.rank_formulas(left, envelopes, t.iso_abundance, t.elements, params), out, "ranked_formulas")
 
 
+def fragment_formulas(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      params: FragmentParams = FragmentParams()) -> DataFrame:
+    """The formulas of :func:`formula_ranking_job`, ranked by how well they explain the ion's fragments as well.
+
+    This tells apart formulas whose masses and isotopes are alike.
+    """
+    out = out_dir or fresh_folder(spark, "fragment-formulas")
+    write = step_writer(spark, data_dir, (*PEAKS, "iso_abundance", "elements"), params)
+    ranked = formula_ranking_job(spark, data_dir, out)
+    peaks = read_table(spark, out, "readable_peaks").join(ranked.select("feature").distinct(), "feature", "left_semi")
+    spectra = read_table(spark, out, "raw_points").filter("ms_level = 2")
+    found = write(fragment_trees.recurring_fragments(peaks, spectra, params), out, "recurring_fragments")
+    return write(fragment_trees.rank_by_fragments(ranked, found, Tables(spark, data_dir).elements, params), out, "fragment_formulas")
+
+
 def raw_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From instrument files to the area of every ion in every file.
 
