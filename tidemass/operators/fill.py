@@ -21,19 +21,25 @@ PEAK_COLS = ["peak_id", "filename", "feature", "mz", "mzmin", "mzmax", "rt", "rt
 
 
 def fill_windows(peaks: DataFrame, params: FillParams = FillParams()) -> DataFrame:
-    """Median box per feature, widened to ``ppm`` around its centre when narrower."""
+    """Median box per feature, widened to ``ppm`` around its centre when narrower, and then as ``params`` say."""
     bounds = ["rtmin", "rtmax", "mzmin", "mzmax"]
     med = exact_medians(peaks.filter(F.col("feature").isNotNull()), ["feature"], {c: c for c in bounds})
     centre = (F.col("mzmin") + F.col("mzmax")) / F.lit(2.0)
     narrow = (F.col("mzmax") - F.col("mzmin")) < centre * F.lit(params.ppm * 1e-6)
     half = centre * F.lit(params.ppm) / F.lit(2e6)
-    return med.select(
+    boxes = med.select(
         "feature",
         F.when(narrow, centre - half).otherwise(F.col("mzmin")).alias("mzmin"),
         F.when(narrow, centre + half).otherwise(F.col("mzmax")).alias("mzmax"),
         "rtmin",
         "rtmax",
     )
+    for side, part, margin in (("mz", params.expand_mz, params.margin_mz), ("rt", params.expand_rt, params.margin_rt)):
+        if part or margin:
+            low, high = F.col(f"{side}min"), F.col(f"{side}max")
+            more = (high - low) * (part / 2) + margin
+            boxes = boxes.withColumns({f"{side}min": low - more, f"{side}max": high + more})
+    return boxes
 
 
 def fill_peaks(peaks: DataFrame, windows: DataFrame, points: DataFrame, scans: DataFrame) -> DataFrame:

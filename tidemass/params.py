@@ -36,7 +36,11 @@ class TraceParams:
 
 @dataclass(frozen=True)
 class FillParams:
-    ppm: float = 2.5
+    ppm: float = 2.5  # least width of a window
+    expand_mz: float = 0.0  # part of its width that a window grows by
+    expand_rt: float = 0.0
+    margin_mz: float = 0.0  # added on both sides after that
+    margin_rt: float = 0.0  # seconds
 
 
 @dataclass(frozen=True)
