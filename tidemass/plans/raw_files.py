@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemass.operators import feature_table, features, formulas, fragment_trees, protected, traces, wavelets
+from tidemass.operators import feature_table, features, formulas, fragment_trees, matched_filter, protected, traces, wavelets
 from tidemass.operators.density import density_features
+from tidemass.operators.matched_filter import FilterParams
 from tidemass.operators.sessions import sequence_numbers
 from tidemass.operators.warping import WarpParams, warp
 from tidemass.operators.wavelets import WaveletParams
@@ -114,3 +115,16 @@ def raw_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     defined = write(feature_table.definitions(peaks, picking.ppm), out, "feature_definitions")
     timed = scans.select("filename", "scan_num", "width").join(aligned.select("filename", "scan_num", F.col("rt_adj").alias("rt_aligned")), ["filename", "scan_num"])
     return write(feature_table.with_missing(peaks, defined, points.join(timed, ["filename", "scan_num"])), out, "filled_peaks")
+
+
+def matched_filter_peaks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         params: FilterParams = FilterParams()) -> DataFrame:
+    """The peaks of every positive instrument file, found without exact masses.
+
+    Serves instruments whose masses are too coarse to follow an ion from scan to scan.
+    """
+    out = out_dir or fresh_folder(spark, "matched-filter")
+    write = step_writer(spark, data_dir, RAW, params)
+    points = raw_file_ingest_job(spark, data_dir, out).filter("ms_level = 1 and polarity = 'pos'")
+    scans = write(wavelets.scan_widths(points), out, "ms1_scans")
+    return write(matched_filter.matched_filter_peaks(points, scans, params), out, "matched_filter_peaks")
