@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemass.llm import chat_log, contamination, divergence_rules, language, mixing, quality_model, repeated_passages, similar_texts, virtual_shards, web_archive
 from tidemass.llm.components import components
-from tidemass.session import fresh_folder
+from tidemass.session import fresh_folder, stage
 
 DOCS = "doc_id long, text string, lang string, source string, topic2 string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,6 +105,27 @@ def test_similar_texts(docs, texts):
     assert {i: row.n_shingles for i, row in found.items()} == {i: len(x) for i, x in sets.items()}
 
 
+def test_similar_texts_in_turns(docs, monkeypatch):
+    at_once = rows_by_id(similar_texts.similar_texts(docs))
+    monkeypatch.setattr(similar_texts, "TURN_ROWS", 15)
+    assert rows_by_id(similar_texts.similar_texts(docs)) == at_once
+
+
+def test_search_for_similar_texts_keeps_little(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, " ".join(invented(rng, 400)), "x", "x", "x") for i in range(300)]
+    written = []
+
+    def recorded(df, label):
+        written.append(stage(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(similar_texts, "stage", recorded)
+    similar_texts.similar_texts(spark.createDataFrame(rows, DOCS), unique_ids=True).collect()
+    kept = sum(os.path.getsize(urlparse(file).path) for df in written for file in df.inputFiles())
+    assert 0 < kept < sum(len(text) for _, text, *_ in rows) / 10
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {row.node: row.component for row in components(links).collect()}

@@ -10,8 +10,10 @@ Two documents link when their sets of ``k``-word shingles have a Jaccard similar
   number of blocks that differ never exceeds the number of shingles that differ, and two
   linked sets have at least one block in common. A block is wide and nearly empty; it is
   kept as the XOR of its shingles' hashes, which is equal for equal blocks.
-* A set offers its fullest blocks only, just more than ``d`` of them. That still leaves
-  one in common, and no block that holds merely a widespread phrase is ever joined on.
+* A set offers its fullest blocks only, one more than ``d``; equally full ones are taken
+  in the order of their hashes. That still leaves one in common, and no block that holds
+  merely a widespread phrase is ever joined on. Offers are far more than the texts' own
+  bytes if kept, so they go straight into the search for common ones.
 * Sets that share blocks, directly or through others, form a *family*. A family is dealt
   into shares of bounded size and compared share by share: first the Hamming distance of
   short parity sketches, which never exceeds the number of shingles that differ, then the
@@ -24,7 +26,7 @@ each task, and a family of near copies gives fewer links than it has members.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,10 @@ SPARE = 1.3
 SHARE = 1024
 #: Bits of the sketches that are compared within a family.
 BITS = 2048
-#: Wanted texts up to which their numbers are broadcast (three numbers each).
+#: Wanted texts up to which their numbers are broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Wanted texts for which the documents are read once; further families wait for the next turn.
+TURN_ROWS = 750_000
 
 
 def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT, unique_ids: bool = False) -> DataFrame:
@@ -64,10 +68,11 @@ def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT, uni
         smallest = found.groupBy("component_id").agg(F.min("given_id").alias("smallest"))
         return found.join(smallest, "component_id").select(F.col("given_id").alias("doc_id"), "n_shingles", F.col("smallest").alias("component_id"))
     texts = docs.select("doc_id", "text")
-    columns = "doc_id long, n_shingles long, node long, band int, own array<long>, below array<long>"
-    sketched = stage(texts.mapInArrow(partial(_sketches, k=k, percent=percent), columns), "sketches")
+    columns = "doc_id long, n_shingles long, node long, own long, below long"
+    sketched = stage(texts.mapInArrow(partial(_nodes, k=k, percent=percent), columns), "sketches")
+    offers = texts.mapInArrow(partial(_offers, k=k, percent=percent), "member long, block long")
     firsts = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    links = stage(_links(texts, firsts, _families(sketched), k, percent), "links")
+    links = _links(texts, firsts, _families(sketched, offers), k, percent)
 
     named = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -76,27 +81,21 @@ def similar_texts(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT, uni
     return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _families(sketched: DataFrame) -> DataFrame:
+def _families(sketched: DataFrame, offers: DataFrame) -> DataFrame:
     """``family, node`` for the sets of each band that shared blocks connect."""
-    own = sketched.select("node", "band", F.explode("own").alias("block"))
-    below = sketched.select("node", (F.col("band") - 1).alias("band"), F.explode("below").alias("block"))
-    member = F.xxhash64("band", "node")
-    span = Window.partitionBy("block")
-    shared = (
-        own.unionByName(below)
-        .select("block", member.alias("a"))
-        .select("a", F.min("a").over(span).alias("b"))
-        .filter("a > b")
-        .distinct()
-    )
-    members = sketched.filter("size(own) > 0").select("node", member.alias("member"))
-    lower = sketched.filter("size(below) > 0").select("node", F.xxhash64(F.col("band") - 1, "node").alias("member"))
+    least = F.min("member").over(Window.partitionBy("block"))
+    shared = offers.select(F.col("member").alias("a"), least.alias("b")).filter("a > b").distinct()
     joined = components(shared).withColumnsRenamed({"node": "member", "component": "family"})
-    return members.unionByName(lower).join(joined, "member").select("family", "node").distinct()
+    members = sketched.select("node", F.explode(F.array("own", "below")).alias("member")).filter("member is not null").distinct()
+    return members.join(joined, "member").select("family", "node").distinct()
 
 
 def _links(texts: DataFrame, firsts: DataFrame, families: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that join every two sets of a family which links can join."""
+    """Links ``a, b`` that join every two sets of a family which links can join.
+
+    Only the texts of families move. Many families are compared in turns, so that the numbers of
+    the texts wanted in a turn can be broadcast and the other texts stay where they are.
+    """
     shares = families.groupBy("family").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
     dealt = families.join(shares, "family").withColumn("share", F.pmod("node", "shares"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, shares - 1)")))
@@ -104,13 +103,18 @@ def _links(texts: DataFrame, firsts: DataFrame, families: DataFrame, k: int, per
         dealt.join(firsts, "node").select("doc_id", "node", "family", "share", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high")),
         "families",
     )
-    return (
-        texts.join(bounded_broadcast(wanted, BROADCAST_ROWS), "doc_id")
-        .repartition("family", "low", "high")
-        .sortWithinPartitions("family", "low", "high")
-        .select("family", "low", "high", "share", "node", "text")
-        .mapInArrow(partial(_compared, k=k, percent=percent), "a long, b long")
-    )
+    turns = wanted.count() // TURN_ROWS + 1
+    found = []
+    for turn in range(turns):
+        now = wanted.filter(F.pmod("family", F.lit(turns)) == turn)
+        together = (
+            texts.join(bounded_broadcast(now, BROADCAST_ROWS), "doc_id")
+            .repartition("family", "low", "high")
+            .sortWithinPartitions("family", "low", "high")
+            .select("family", "low", "high", "share", "node", "text")
+        )
+        found.append(stage(together.mapInArrow(partial(_compared, k=k, percent=percent), "a long, b long"), "links"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _shingles(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,48 +144,59 @@ def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return sizes, np.append((sizes[1:] - 1) * (100 - percent) // percent, 0)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sets(column: pa.Array, k: int) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts with their shingles, and each text's number of shingles and hash of them all."""
+    for block in blocks(column):
+        texts, hashes = _shingles(block, k)
+        size = np.bincount(texts, minlength=block.count)
+        ends = np.concatenate([[0], np.cumsum(size)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
+        yield block, texts, hashes, size, mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64))
+
+
+def _places(size: np.ndarray, node: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each set's own band, then (as the larger of two sets) for the band below: the band, in how
+    many shingles linked sets differ there at most, and the set's number as a member of the band."""
+    starts, differ = _bands(int(size.max(initial=1)), percent)
+    own = np.searchsorted(starts, size, side="right") - 1
+    for band in (own, own - 1):
+        yield band, np.where(band >= 0, differ[band], 0), _short(mix(node ^ mix((band + 2).astype(np.uint64))))
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """48 bits of each hash: less to move, and sets that meet by chance are compared anyway."""
+    return (hashes >> np.uint64(16)).view(np.int64)
+
+
+def _nodes(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, _, _, size, node in _sets(batch.column("text"), k):
+            members = [pa.array(member, mask=most == 0) for _, most, member in _places(size, node, percent)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(block.first, block.count), pa.array(size), pa.array(node.view(np.int64)), *members],
+                ["doc_id", "n_shingles", "node", "own", "below"],
+            )
+
+
+def _offers(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()  # of equal sets in a task, one offers its blocks
     for batch in batches:
-        ids = batch.column("doc_id")
-        for block in blocks(batch.column("text")):
-            texts, hashes = _shingles(block, k)
-            size = np.bincount(texts, minlength=block.count)
-            ends = np.concatenate([[0], np.cumsum(size)])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
-            node = mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64)).view(np.int64)
+        for _, texts, hashes, size, node in _sets(batch.column("text"), k):
             fresh = size > 0
             for i, x in enumerate(node.tolist()):
                 if x in seen:
                     fresh[i] = False
                 elif size[i]:
                     seen.add(x)
-            band, (own, below) = _offers(texts, hashes, size, fresh, percent)
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(block.first, block.count), pa.array(size), pa.array(node), pa.array(band, pa.int32()), own, below],
-                ["doc_id", "n_shingles", "node", "band", "own", "below"],
-            )
-
-
-def _offers(
-    texts: np.ndarray, hashes: np.ndarray, size: np.ndarray, fresh: np.ndarray, percent: int
-) -> tuple[np.ndarray, list[pa.Array]]:
-    """Each set's band, and its blocks there and (as the larger of two sets) in the band below."""
-    starts, differ = _bands(int(size.max(initial=1)), percent)
-    band = np.searchsorted(starts, size, side="right") - 1
-    lists = []
-    for own in (band, band - 1):
-        owner, blocks = _offered(texts, hashes, fresh, own, np.where(own >= 0, differ[own], 0))
-        places = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))])
-        values = pa.array(blocks[np.argsort(owner, kind="stable")].view(np.int64))
-        lists.append(pa.ListArray.from_arrays(pa.array(places, pa.int32()), values))
-    return band, lists
+            for band, most, member in _places(size, node, percent):
+                owner, offered = _offered(texts, hashes, fresh, band, most)
+                yield pa.RecordBatch.from_arrays([pa.array(member[owner]), pa.array(_short(offered))], ["member", "block"])
 
 
 def _offered(
     texts: np.ndarray, hashes: np.ndarray, fresh: np.ndarray, band: np.ndarray, most: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and hashes of the fullest blocks of each fresh set, more than ``most``."""
+    """Text numbers and hashes of the fullest blocks of each fresh set, one more than ``most``."""
     fresh = fresh & (most > 0)  # linked sets that can't differ are one node
     use = fresh[texts]
     texts, hashes = texts[use], hashes[use]
@@ -192,19 +207,21 @@ def _offered(
     first = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (place[1:] != place[:-1])]))
     bits = np.bitwise_xor.reduceat(mix(hashes), first)
     held = np.diff(np.append(first, len(hashes)))
-    texts, place = texts[first], place[first]
-
-    sizes = 32
-    by_size = np.bincount(texts * sizes + np.minimum(held, sizes - 1), minlength=len(most) * sizes).reshape(-1, sizes)
-    at_least = by_size[:, ::-1].cumsum(axis=1)[:, ::-1]
-    least = (at_least[:, 1:] > most[:, None]).sum(axis=1)
-    chosen = held >= least[texts]
-    owner, place, bits = texts[chosen], place[chosen], bits[chosen]
-    for i in np.flatnonzero(fresh & (least == 0)):  # too few blocks hold anything: empty ones count too
+    owner, place = texts[first], place[first]
+    filled = np.bincount(owner, minlength=len(most))
+    for i in np.flatnonzero(fresh & (filled <= most)):  # too few blocks hold anything: empty ones count too
         empty = np.setdiff1d(np.arange(count[i], dtype=np.uint64), place[owner == i])
         owner = np.concatenate([owner, np.full(len(empty), i)])
         place, bits = np.concatenate([place, empty]), np.concatenate([bits, np.zeros(len(empty), np.uint64)])
-    return owner, mix(bits ^ mix((band[owner].astype(np.uint64) << np.uint64(32)) + place))
+        held = np.concatenate([held, np.zeros(len(empty), held.dtype)])
+    offered = mix(bits ^ mix((band[owner].astype(np.uint64) << np.uint64(32)) + place))
+
+    # equal blocks have equal ranks in all sets, so of two sets' first blocks a common one is in both
+    order = np.lexsort((offered, -held, owner))
+    owner, offered = owner[order], offered[order]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    chosen = rank <= most[owner]
+    return owner[chosen], offered[chosen]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
