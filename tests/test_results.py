@@ -55,6 +55,14 @@ def test_wide_names_with_dots(spark):
     assert {(row.replicate_name, row.area) for row in found} == {("X1.2 Area", 1.5), ("x3", None)}
 
 
+def test_many_wide_columns_take_one_expression(spark, capsys):
+    wide = spark.range(2).selectExpr("id", *[f"cast(id + {i} as string) as X{i}" for i in range(500)])
+    found = skyline.wide_to_long(wide, ["id"])
+    assert {(row.id, row.replicate_name, row.area) for row in found.collect()} == {(k, f"X{i}", float(k + i)) for k in range(2) for i in range(500)}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # which compiles an expression for each column
+
+
 def test_names_from_wide_headers(spark):
     headers = spark.createDataFrame([("X200101_Smp_A_1",), ("Lab_X200101_Poo_B_2",)], "header string")
     assert {row.replicate_name for row in skyline.standardize_names(headers).collect()} == {"200101_Smp_A_1", "200101_Poo_B_2"}
